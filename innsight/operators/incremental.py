@@ -97,7 +97,7 @@ def unchanged_rows(target: DataFrame, changes: DataFrame, keys=BOOKING_KEYS) ->
     copies of one change do not pile up on one side of the anti join.  A
     NULL key part matches nothing."""
     change_keys = changes.select(*keys).where(keys_present(keys)).distinct()
-    return target.join(change_keys, list(keys), "left_anti")
+    return target.join(change_keys, list(keys), "left_anti").select(*target.columns)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys=BOOKING_KEYS) -> DataFrame:

@@ -5,17 +5,28 @@ return what they wrote, read back."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innsight.functions.stays import AS_WRITTEN, TIERED
 from innsight.operators import bookings as B
 from innsight.operators import hotels as H
+from innsight.operators import incremental as I
 from innsight.operators import quality as Q
 from innsight.operators import stays as S
 from innsight.operators import weather as W
-from innsight.plans import inputs
-from innsight.sources.tables import read_table
+from innsight.plans import inputs, loads, publishing, weather_jobs
+from innsight.session import new_workspace
+from innsight.sources import message_log
+from innsight.sources.tables import read_table, table_path
+from innsight.sources.warehouse import PathTable
+from innsight.streaming import weather_stream as WS
+
+# Replays of the weather log in the named query start here.
+LOG_REPLAY_START = dt.datetime(2017, 12, 1, tzinfo=dt.timezone.utc)
+# How far behind the checkpoint the catch-up load reaches for late rows.
+CATCH_UP_LOOKBACK = dt.timedelta(days=400)
 
 
 # --- bookings: gaps, validity, reports ---------------------------------------
@@ -181,3 +192,178 @@ def repeated_change_keys(spark: SparkSession, folder: str) -> DataFrame:
 def booking_preview(spark: SparkSession, folder: str, rows: int = 20000) -> DataFrame:
     """An unordered sample of at most ``rows`` bookings for a quick look."""
     return read_table(spark, folder, "bookings").limit(rows)
+
+
+def rejected_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings a load cannot take: NULL cursor or NULL key, with the reason."""
+    return I.rejected(read_table(spark, folder, "bookings"))
+
+
+# --- checkpoints and the incremental load ----------------------------------------
+
+def _current_cursor(spark: SparkSession, folder: str) -> int:
+    return I.checkpoint_micros(read_table(spark, folder, "load_checkpoints"), "bookings")
+
+
+def checkpoint_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's current checkpoint."""
+    return I.current_checkpoints(read_table(spark, folder, "load_checkpoints"))
+
+
+def checkpoint_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """The checkpoint log after seeding every source that has no row."""
+    ws = new_workspace(spark, "checkpoint_bootstrap")
+    log = PathTable(f"{ws}/load_checkpoints")
+    loads.restore_checkpoints(spark, log, read_table(spark, folder, "load_checkpoints"))
+    return loads.ensure_checkpoints(spark, log)
+
+
+def changed_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings changed at or after the current bookings checkpoint."""
+    return I.changed_since(read_table(spark, folder, "bookings"), _current_cursor(spark, folder))
+
+
+def unchanged_target_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows whose key has no change since the checkpoint."""
+    changes = I.changed_since(read_table(spark, folder, "bookings"), _current_cursor(spark, folder))
+    return I.unchanged_rows(read_table(spark, folder, "booking_target"), changes)
+
+
+def booking_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """All booking rows merged into the warehouse copy by (id, hotel_id)."""
+    return I.upsert(read_table(spark, folder, "booking_target"), read_table(spark, folder, "bookings"))
+
+
+def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at each stage of the incremental booking load."""
+    return I.load_row_counts(read_table(spark, folder, "bookings"),
+                             read_table(spark, folder, "booking_target"),
+                             _current_cursor(spark, folder))
+
+
+def rebuild_target_from_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse table rebuilt by replaying every recorded load interval."""
+    return I.rebuild_from_history(read_table(spark, folder, "bookings"),
+                                  read_table(spark, folder, "load_checkpoints"))
+
+
+def booking_load(spark: SparkSession, folder: str, job: str,
+                 lookback: dt.timedelta | None = None) -> loads.IncrementalLoad:
+    """An incremental booking load into a fresh warehouse folder whose table
+    and checkpoint log start as the given ``booking_target`` and
+    ``load_checkpoints`` tables."""
+    ws = new_workspace(spark, job)
+    log = PathTable(f"{ws}/warehouse/load_checkpoints")
+    loads.restore_checkpoints(spark, log, read_table(spark, folder, "load_checkpoints"))
+    return loads.IncrementalLoad(
+        spark, read_table(spark, folder, "bookings"), PathTable(f"{ws}/warehouse/bookings"),
+        log, f"{ws}/staging/bookings", lookback=lookback,
+        initial_target=read_table(spark, folder, "booking_target"))
+
+
+def incremental_booking_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse bookings table after one incremental load."""
+    job = booking_load(spark, folder, "incremental_booking_load")
+    job.run()
+    return job.target.read(spark)
+
+
+def checkpoint_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """The checkpoint log after one incremental booking load."""
+    job = booking_load(spark, folder, "checkpoint_advance")
+    job.run()
+    return job.checkpoints.read(spark)
+
+
+def late_booking_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse table after a load that looks 400 days back."""
+    job = booking_load(spark, folder, "late_booking_catch_up", lookback=CATCH_UP_LOOKBACK)
+    job.run()
+    return job.target.read(spark)
+
+
+def land_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """The operational bookings table after landing the booking files."""
+    ws = new_workspace(spark, "land_bookings")
+    sink = PathTable(f"{ws}/operational/bookings")
+    loads.land(spark, table_path(folder, "bookings"), sink, fmt="parquet")
+    return sink.read(spark)
+
+
+# --- publishing ---------------------------------------------------------------------
+
+def validate_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid bookings as published, partitioned by check-in year."""
+    ws = new_workspace(spark, "validate_bookings")
+    return publishing.validate_bookings(spark, read_table(spark, folder, "bookings"), ws)
+
+
+def publish_booking_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Published valid-booking counts per hotel country and city."""
+    ws = new_workspace(spark, "publish_booking_reports")
+    return publishing.booking_reports(spark, read_table(spark, folder, "bookings"),
+                                      read_table(spark, folder, "hotels"), ws)
+
+
+def child_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Warm booking-weather pairs with whether children travel, as published."""
+    ws = new_workspace(spark, "child_presence")
+    return publishing.child_presence(
+        spark, read_table(spark, folder, "bookings"), read_table(spark, folder, "hotels"),
+        read_table(spark, folder, "geocodes"), read_table(spark, folder, "weather"),
+        f"{ws}/child_presence")
+
+
+def repair_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse hotels table after repair and geohashing."""
+    ws = new_workspace(spark, "repair_hotels")
+    return publishing.repair_hotels(spark, read_table(spark, folder, "hotels"),
+                                    read_table(spark, folder, "geocodes"),
+                                    PathTable(f"{ws}/warehouse/hotels"))
+
+
+# --- the weather message log --------------------------------------------------------
+
+def weather_log_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log partition's first and last position and message count."""
+    return message_log.extent(read_table(spark, folder, "weather_messages"))
+
+
+def weather_unreadable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Log messages whose body is not a UTF-8 JSON object."""
+    return weather_jobs.unreadable_messages(read_table(spark, folder, "weather_messages"))
+
+
+def weather_log_from_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings enqueued at or after the replay start, decoded."""
+    log = message_log.since_time(read_table(spark, folder, "weather_messages"), LOG_REPLAY_START)
+    return weather_jobs.decode_log(log, keep=("log_partition", "log_offset", "enqueued_time"))
+
+
+def ingest_weather_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log message decoded, geohashed and appended to the warehouse."""
+    ws = new_workspace(spark, "ingest_weather_log")
+    return weather_jobs.ingest_log(spark, read_table(spark, folder, "weather_messages"),
+                                   f"{ws}/warehouse/weather")
+
+
+def publish_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log after publishing every historical reading."""
+    ws = new_workspace(spark, "publish_weather_messages")
+    log = f"{ws}/log/weather"
+    weather_jobs.publish_readings(spark, read_table(spark, folder, "weather"), log)
+    return message_log.read_log(spark, log).select("body")
+
+
+def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical readings moved through the log into the warehouse."""
+    ws = new_workspace(spark, "ingest_weather")
+    return weather_jobs.ingest_through_log(spark, read_table(spark, folder, "weather"),
+                                           f"{ws}/log/weather", f"{ws}/warehouse/weather")
+
+
+def weather_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse rows after the streaming ingest has consumed the log."""
+    ws = new_workspace(spark, "weather_stream")
+    return WS.run_to_end(spark, table_path(folder, "weather_messages"),
+                         f"{ws}/warehouse/weather", f"{ws}/checkpoints/weather_stream")

@@ -1,6 +1,6 @@
 WITH raw AS (
   SELECT *, CASE WHEN utf8_ok AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j
-  FROM (SELECT *, TRY_CAST(body AS VARCHAR) IS NOT NULL AS utf8_ok, TRY_CAST(body AS VARCHAR) AS txt FROM weather_messages)
+  FROM (SELECT *, try(decode(body)) IS NOT NULL AS utf8_ok, try(decode(body)) AS txt FROM weather_messages)
 ),
 decoded AS (
   SELECT log_partition, log_offset, enqueued_time, CASE WHEN json_type(j, '$."lng"') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$."lng"') AS DOUBLE) END AS lng, CASE WHEN json_type(j, '$."lat"') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$."lat"') AS DOUBLE) END AS lat, CASE WHEN json_type(j, '$."avg_tmpr_f"') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$."avg_tmpr_f"') AS DOUBLE) END AS avg_tmpr_f, CASE WHEN json_type(j, '$."avg_tmpr_c"') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$."avg_tmpr_c"') AS DOUBLE) END AS avg_tmpr_c, CASE WHEN json_type(j, '$."wthr_date"') = 'VARCHAR' THEN json_extract_string(j, '$."wthr_date"') END AS wthr_date, CASE WHEN json_type(j, '$."year"') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$."year"') AS INTEGER) END AS year, CASE WHEN json_type(j, '$."month"') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$."month"') AS INTEGER) END AS month, CASE WHEN json_type(j, '$."day"') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$."day"') AS INTEGER) END AS day FROM raw
