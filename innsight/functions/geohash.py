@@ -2,8 +2,8 @@
 
 A geohash of length p interleaves ceil(5p/2) longitude bits with floor(5p/2)
 latitude bits, longitude first, and spells each 5-bit group with the base-32
-alphabet below.  Each coordinate is quantised as ``floor((v - min) / span *
-2^bits)``, clamped to the last cell, which is the same cell that repeated
+alphabet below.  Each coordinate is quantised as ``2^(bits-1) + floor(v *
+2^bits / span)``, clamped to the last cell, which is the cell that repeated
 halving picks; a point on a cell edge goes to the upper cell, so (0, 0) is
 ``s0000``.  Every bit of the hash is picked from the two quantised values, so
 each character is a few shifts and masks inside generated code.
@@ -19,10 +19,16 @@ BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
 
-def _quantise(v: Column, lo: float, span: float, bits: int) -> Column:
+def _quantise(v: Column, span: float, bits: int) -> Column:
+    """The cell index of ``v`` in a range of width ``span`` centred on 0.
+
+    Counting from the centre keeps tiny values exact: ``v * 2^bits`` is
+    exact and the one rounding, in the division, cannot carry a 32-bit float
+    across a cell edge, whereas ``v + span / 2`` would round a tiny negative
+    value up to the centre."""
     cells = 1 << bits
-    q = F.floor((v - F.lit(lo)) * F.lit(float(cells)) / F.lit(span))
-    return F.least(q, F.lit(cells - 1)).cast("long")
+    q = F.floor(v * F.lit(float(cells)) / F.lit(span)) + F.lit(cells // 2)
+    return F.greatest(F.least(q, F.lit(cells - 1)), F.lit(0)).cast("long")
 
 
 def _in_range(v: Column, bound: float) -> Column:
@@ -54,8 +60,8 @@ def geohash(lat: Column, lng: Column, precision: int = 5,
     total = 5 * precision
     lng_bits = (total + 1) // 2
     lat_bits = total // 2
-    lat_q = _quantise(lat, -90.0, 180.0, lat_bits)
-    lng_q = _quantise(lng, -180.0, 360.0, lng_bits)
+    lat_q = _quantise(lat, 180.0, lat_bits)
+    lng_q = _quantise(lng, 360.0, lng_bits)
 
     def bit(k: int) -> Column:
         # Bit k of the hash, counted from the most significant: even bits

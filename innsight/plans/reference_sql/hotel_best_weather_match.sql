@@ -21,9 +21,9 @@ repaired_f AS (
 ),
 repaired_q AS (
   SELECT *, CASE WHEN NOT isnan(gh_la) AND NOT isnan(gh_lo) AND gh_la BETWEEN -90 AND 90 AND gh_lo BETWEEN -180 AND 180
-    THEN least(floor((gh_la + 90) * 4096 / 180), 4095)::BIGINT END AS gh_latq,
+    THEN greatest(least(floor(gh_la * 4096 / 180) + 2048, 4095), 0)::BIGINT END AS gh_latq,
     CASE WHEN NOT isnan(gh_la) AND NOT isnan(gh_lo) AND gh_la BETWEEN -90 AND 90 AND gh_lo BETWEEN -180 AND 180
-    THEN least(floor((gh_lo + 180) * 8192 / 360), 8191)::BIGINT END AS gh_lngq
+    THEN greatest(least(floor(gh_lo * 8192 / 360) + 4096, 8191), 0)::BIGINT END AS gh_lngq
   FROM repaired_f
 ),
 repaired_c AS (
@@ -43,9 +43,9 @@ wgh_f AS (
 ),
 wgh_q AS (
   SELECT *, CASE WHEN NOT isnan(gh_la) AND NOT isnan(gh_lo) AND gh_la BETWEEN -90 AND 90 AND gh_lo BETWEEN -180 AND 180
-    THEN least(floor((gh_la + 90) * 4096 / 180), 4095)::BIGINT END AS gh_latq,
+    THEN greatest(least(floor(gh_la * 4096 / 180) + 2048, 4095), 0)::BIGINT END AS gh_latq,
     CASE WHEN NOT isnan(gh_la) AND NOT isnan(gh_lo) AND gh_la BETWEEN -90 AND 90 AND gh_lo BETWEEN -180 AND 180
-    THEN least(floor((gh_lo + 180) * 8192 / 360), 8191)::BIGINT END AS gh_lngq
+    THEN greatest(least(floor(gh_lo * 8192 / 360) + 4096, 8191), 0)::BIGINT END AS gh_lngq
   FROM wgh_f
 ),
 wgh_c AS (
