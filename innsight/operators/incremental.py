@@ -118,12 +118,19 @@ def rejected(df: DataFrame, cursor: str = "date_time", keys=BOOKING_KEYS) -> Dat
     return df.where(bad).withColumn("reason", reason)
 
 
+def _as_stages(counts: DataFrame) -> DataFrame:
+    """A one-row table of named counts as (stage, rows) rows."""
+    pairs = ", ".join(f"'{c}', cast({c} as bigint)" for c in counts.columns)
+    return counts.selectExpr(f"stack({len(counts.columns)}, {pairs}) as (stage, rows)")
+
+
 def load_row_counts(source: DataFrame, target: DataFrame, since_micros: int,
                     cursor: str = "date_time", keys=BOOKING_KEYS) -> DataFrame:
     """Row counts at each stage of one incremental load, as (stage, rows).
 
     The source is scanned once with conditional counts; the target once for
-    its size and once through the anti join for the rows kept."""
+    its size and once through the anti join for the rows kept.  The small
+    count rows are unioned, never joined."""
     since = micros_literal(since_micros)
     in_window = F.col(cursor) >= since
     src = source.agg(
@@ -134,13 +141,10 @@ def load_row_counts(source: DataFrame, target: DataFrame, since_micros: int,
     changes = loadable_changes(source, since_micros, cursor, keys)
     tgt = target.agg(F.count(F.lit(1)).alias("target_before"))
     kept = unchanged_rows(target, changes, keys).agg(F.count(F.lit(1)).alias("target_kept"))
-    wide = src.crossJoin(tgt).crossJoin(kept).withColumn(
-        "target_after", F.col("changes") + F.col("target_kept"))
-    stages = ["source", "null_cursor", "changes", "null_key",
-              "target_before", "target_kept", "target_after"]
-    stack = "stack({n}, {pairs}) as (stage, rows)".format(
-        n=len(stages), pairs=", ".join(f"'{s}', cast({s} as bigint)" for s in stages))
-    return wide.selectExpr(stack)
+    stages = _as_stages(src).unionByName(_as_stages(tgt)).unionByName(_as_stages(kept))
+    after = (stages.where(F.col("stage").isin("changes", "target_kept"))
+             .agg(F.sum("rows").cast("long").alias("target_after")))
+    return stages.unionByName(_as_stages(after))
 
 
 def interval_starts(log: DataFrame, source: str) -> list[int]:

@@ -367,3 +367,10 @@ def weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     ws = new_workspace(spark, "weather_stream")
     return WS.run_to_end(spark, table_path(folder, "weather_messages"),
                          f"{ws}/warehouse/weather", f"{ws}/checkpoints/weather_stream")
+
+
+def stay_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct valid stay, the nearby readings dated within it: count,
+    average, lowest and highest Celsius value."""
+    return S.stay_weather(inputs.valid_bookings(spark, folder),
+                          inputs.hotel_weather_pairs(spark, folder))
