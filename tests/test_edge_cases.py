@@ -204,3 +204,55 @@ def test_json_bodies(spark):
     assert tuple(out[6])[1:] == (None, None, None, None)
     assert tuple(out[8])[1:] == (2.0, None, None, None)
     assert all(v is None for r in out[1:6] for v in tuple(r)[1:])
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from innsight.operators.skew import LEFT, RIGHT, salted_join, side
+    # One hot key with most rows on both sides, some cold keys and NULLs.
+    left = spark.createDataFrame([(1, i) for i in range(300)] + [(k, 0) for k in range(2, 30)]
+                                 + [(None, 5)], "k int, v int")
+    right = spark.createDataFrame([(1, j) for j in range(40)] + [(k, 1) for k in range(2, 40)]
+                                  + [(None, 7)], "k int, w int")
+    from innsight.operators.skew import hot_keys
+    hot = {r["__k"]: r["__salts"] for r in hot_keys(left, right, "k", "k", 10, 100).collect()}
+    assert hot.get(1, 0) > 1 and len(hot) <= 10
+    joined = salted_join(left, right, "k", "k", max_hot_keys=10, min_rows_per_salt=100)
+    got = sorted(tuple(x) for x in joined.select(side(LEFT, "k"), side(LEFT, "v"), side(RIGHT, "w")).collect())
+    plain = left.join(right, left["k"] == right["k"]).select(left["k"], left["v"], right["w"])
+    assert got == sorted(tuple(x) for x in plain.collect())
+    assert len(got) == 300 * 40 + 28
+
+
+def test_warm_pairs_are_the_same_with_salted_hotels(spark):
+    valid = spark.createDataFrame(
+        [(i, 9, None, "2017-01-01", "2017-01-03", 0, 5) for i in range(50)]
+        + [(99, 8, None, "2017-01-01", "2017-01-02", 0, 5)], BOOKING_SCHEMA + ", idle_days int")
+    pairs = spark.createDataFrame([(9, 1.0 + j, "2017-01-02") for j in range(20)] + [(8, 3.0, "2017-01-01")],
+                                  "id bigint, avg_tmpr_c double, wthr_date string")
+    plain = S.warm_stay_pairs(valid, pairs, salts={})
+    salted = S.warm_stay_pairs(valid, pairs, salts={9: 7})
+    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
+    assert salted.count() == 50 * 20 + 1
+    during = S.warm_stay_pairs(valid, pairs, during_stay=True, salts={9: 7})
+    assert during.count() == 50 * 20 + 1
+
+
+def test_proximity_is_the_same_with_a_salted_cell(spark):
+    hotels = spark.createDataFrame([(i, "u4pru") for i in range(30)] + [(99, "s0000")],
+                                   "id bigint, geohash string")
+    readings = spark.createDataFrame([("u4p" + c + "x",) for c in "bcdefg"] + [("s0001",), (None,)],
+                                     "geohash_weather string")
+    plain = W.proximity_join(hotels, readings, salts={})
+    salted = W.proximity_join(hotels, readings, salts={"u4p": 4})
+    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
+    assert salted.count() == 30 * 6 + 1
+
+
+def test_measured_salting_keeps_the_pairs(spark):
+    hotels = spark.createDataFrame([(i, "u4pru") for i in range(30)] + [(99, "s0000")],
+                                   "id bigint, geohash string")
+    readings = spark.createDataFrame([("u4p" + c + "x",) for c in "bcdefg"] + [("s0001",)],
+                                     "geohash_weather string")
+    plain = W.proximity_join(hotels, readings)
+    salted = W.proximity_join(hotels, readings, salt_hot_keys=True, min_rows_per_salt=10)
+    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
