@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 ERRONEOUS = "Erroneous data"
 
-# The classes as the original ranking step assigns them: its second test is
-# always true, so every stay of 2 to 29 nights is a standard stay.
+# The as-written classes: every stay of 2 to 29 nights is a standard stay, and
+# the extended and long classes never occur.
 AS_WRITTEN = (
     ("Short Stay", 1, 1),
     ("Standard Stay", 2, 29),

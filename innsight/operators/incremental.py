@@ -177,3 +177,13 @@ def rebuild_from_history(source: DataFrame, log: DataFrame, source_name: str = "
     return (tagged.join(latest, list(keys), "inner")
             .where(F.col("__interval") == F.col("__latest"))
             .select(*source.columns))
+
+
+def row_counts(**stages: DataFrame) -> DataFrame:
+    """``(stage, rows)`` for each named DataFrame, as one union of counts."""
+    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
+             .select(F.lit(name).alias("stage"), "rows") for name, df in stages.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

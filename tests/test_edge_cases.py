@@ -256,3 +256,12 @@ def test_measured_salting_keeps_the_pairs(spark):
     plain = W.proximity_join(hotels, readings)
     salted = W.proximity_join(hotels, readings, salt_hot_keys=True, min_rows_per_salt=10)
     assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
+
+
+def test_sql_over_named_frames_and_stage_counts(spark):
+    from innsight.sources.views import sql
+    b = spark.createDataFrame([(1, 5), (2, 5), (3, None)], "id bigint, hotel_id bigint")
+    got = sql(spark, "SELECT hotel_id, count(*) AS n FROM b GROUP BY hotel_id", b=b).collect()
+    assert sorted((r.hotel_id or 0, r.n) for r in got) == [(0, 1), (5, 2)]
+    counts = {r.stage: r.rows for r in I.row_counts(all=b, keyed=b.where("hotel_id IS NOT NULL")).collect()}
+    assert counts == {"all": 3, "keyed": 2}
