@@ -120,3 +120,10 @@ def flag_children(df: DataFrame, column: str = "srch_children_cnt",
     """``Yes`` when the count is above 0, else ``No`` (NULL included)."""
     return df.withColumn(
         out, F.when(F.col(column) > 0, F.lit("Yes")).otherwise(F.lit("No")))
+
+
+def bookings_by_check_in_year(valid: DataFrame) -> DataFrame:
+    """Valid bookings per check-in year (``year_srch_ci``), the partitions of
+    the published valid-bookings table; a partial aggregation."""
+    year = F.year(check_in(valid)).cast("int").alias("year_srch_ci")
+    return valid.groupBy(year).agg(F.count(F.lit(1)).alias("bookings"))

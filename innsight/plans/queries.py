@@ -61,6 +61,11 @@ def bookings_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return B.bookings_by(bookings_with_hotels(spark, folder), "city")
 
 
+def bookings_by_check_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid bookings per check-in year."""
+    return B.bookings_by_check_in_year(inputs.valid_bookings(spark, folder))
+
+
 def stay_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid bookings' stay lengths with the as-written classes."""
     return B.stay_classes(inputs.valid_bookings(spark, folder), AS_WRITTEN)

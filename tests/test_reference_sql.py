@@ -15,7 +15,8 @@ TIE_FREE = [n for n in NAMES if n not in {
     "bookings_by_country", "bookings_by_city", "stay_classes", "stay_classes_tiered",
     "stay_class_counts", "warm_stay_pairs", "warm_stays_during_stay", "child_presence",
     "preference_counts", "preferred_stay", "preferred_stay_tiered", "preferred_stay_per_hotel",
-    "validate_bookings", "publish_booking_reports", "stay_weather_summary"}]
+    "validate_bookings", "publish_booking_reports", "stay_weather_summary",
+    "bookings_by_check_in_year"}]
 
 
 @pytest.mark.parametrize("name", NAMES)
