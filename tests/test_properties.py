@@ -127,3 +127,23 @@ def test_decoding_undoes_encoding(spark, rows):
     names = [n for n, _ in WEATHER_FIELDS]
     back = df.select(encode_body(names).alias("body")).select(*decode_body(F.col("body")))
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
+def test_preference_counts_equal_counts_over_the_pairs(spark):
+    """The product of two small aggregates equals counting materialised pairs."""
+    import os
+    from innsight.functions.stays import AS_WRITTEN, TIERED
+    from innsight.operators import stays as S
+    from innsight.plans import inputs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    valid = inputs.valid_bookings(spark, folder)
+    hotels = inputs.repaired_hotels(spark, folder)
+    readings = inputs.weather_with_geohash(spark, folder)
+    pairs = S.warm_stay_pairs(valid, inputs.hotel_weather_pairs(spark, folder))
+    for bands in (AS_WRITTEN, TIERED):
+        fast = S.preference_counts(valid, hotels, readings, bands=bands)
+        slow = S.preference_counts_from_pairs(pairs, bands=bands)
+        assert sorted(fast.collect()) == sorted(slow.collect())
+        assert fast.count() > 0
+    during = S.warm_stay_pairs(valid, inputs.hotel_weather_pairs(spark, folder), during_stay=True)
+    assert sorted(during.collect(), key=repr) == sorted(S.during_stay(pairs).collect(), key=repr)
