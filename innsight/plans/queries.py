@@ -137,6 +137,13 @@ def hotel_best_weather_match(spark: SparkSession, folder: str) -> DataFrame:
                           inputs.weather_with_geohash(spark, folder))
 
 
+def hotel_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and distinct days in each distinct repaired hotel's cell at
+    each shared geohash length."""
+    return W.coverage(inputs.repaired_hotels(spark, folder),
+                      inputs.weather_with_geohash(spark, folder))
+
+
 # --- bookings with warm weather -------------------------------------------------
 
 def warm_stay_pairs(spark: SparkSession, folder: str) -> DataFrame:
