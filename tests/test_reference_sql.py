@@ -34,3 +34,15 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
                                   "preferred_stay", "incremental_booking_load"])
 def test_core_queries_at_larger_scale(spark, sf001, name):
     assert_same_rows(getattr(queries, name)(spark, sf001), reference_sql(name), sf001)
+
+
+@pytest.mark.parametrize("name", ["changed_bookings", "checkpoint_bootstrap", "rebuild_target_from_history",
+                                  "weather_log_from_time", "late_booking_catch_up"])
+def test_time_cursors_do_not_depend_on_the_session_time_zone(spark, name):
+    folder = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(getattr(queries, name)(spark, folder), reference_sql(name), folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
