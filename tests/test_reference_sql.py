@@ -46,3 +46,15 @@ def test_time_cursors_do_not_depend_on_the_session_time_zone(spark, name):
         assert_same_rows(getattr(queries, name)(spark, folder), reference_sql(name), folder)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("name", ["booking_idle_days", "repair_hotels", "ingest_weather_log",
+                                  "strict_invalid_hotel_coordinates", "bad_booking_dates"])
+def test_text_parsing_does_not_depend_on_ansi_mode(spark, odd, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        folder = data_dir("sf0.001") if name == "booking_idle_days" else odd
+        assert_same_rows(getattr(queries, name)(spark, folder), reference_sql(name), folder)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
