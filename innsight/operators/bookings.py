@@ -17,7 +17,8 @@ from innsight.functions.stays import AS_WRITTEN, stay_class
 HOTEL_DETAIL_COLUMNS = ("name", "country", "city", "address", "latitude", "longitude")
 
 
-def check_in(df: DataFrame, column: str = "srch_ci") -> Column:
+def check_in(column: str = "srch_ci") -> Column:
+    """The check-in date a booking's text names, or NULL."""
     return parse_ymd(F.col(column))
 
 
@@ -47,7 +48,7 @@ def idle_days(bookings: DataFrame, hotel: str = "hotel_id", check_in_col: str =
     """
     cols = bookings.columns
     tagged = (bookings
-              .withColumn("__ci", check_in(bookings, check_in_col))
+              .withColumn("__ci", check_in(check_in_col))
               .withColumn("__row", F.monotonically_increasing_id()))
     order_key = F.struct(
         F.col(booking_id), F.col(cursor).isNotNull(), F.col(cursor), F.col("__row"))
@@ -125,5 +126,5 @@ def flag_children(df: DataFrame, column: str = "srch_children_cnt",
 def bookings_by_check_in_year(valid: DataFrame) -> DataFrame:
     """Valid bookings per check-in year (``year_srch_ci``), the partitions of
     the published valid-bookings table; a partial aggregation."""
-    year = F.year(check_in(valid)).cast("int").alias("year_srch_ci")
+    year = F.year(check_in()).cast("int").alias("year_srch_ci")
     return valid.groupBy(year).agg(F.count(F.lit(1)).alias("bookings"))
