@@ -4,8 +4,9 @@ the tables, and covers its whole table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innsight.llm import bpe, quality
+from innsight.llm import bpe, exact, quality, simhash
 from innsight.sources.tables import read_table
 
 
@@ -18,3 +19,14 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = bpe.read_ranks(bpe.default_ranks_path())
     return bpe.round_trip_digests(read_table(spark, folder, "documents"), ranks)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the copy of its text that stays, and how many there are."""
+    return exact.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), max_bits=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
