@@ -194,6 +194,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return _by_text(docs, ranks, "ids binary", lambda codec, text: (codec.encode(text),))
 
 
+def encode_verified(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """As ``encode_texts``, with ``n_tokens`` and whether decoding the ids gives
+    back the text (``exact``)."""
+    def verified(codec: BytePairCodec, text: str) -> tuple[bytes, int, bool]:
+        ids = codec.encode(text)
+        return ids, len(ids) // 4, codec.decode(unpack(ids)) == text.encode("utf-8")
+
+    return _by_text(docs, ranks, "ids binary, n_tokens long, exact boolean", verified)
+
+
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, text) from the result of ``encode_texts``."""
     packed = encoded.select("doc_id", F.base64("ids").alias("text"))

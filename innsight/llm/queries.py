@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import bpe, exact, quality, simhash
+from innsight.llm import bpe, exact, mixing, quality, secrets, sharding, simhash, toxicity
 from innsight.sources.tables import read_table
 
 
@@ -30,3 +30,34 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), max_bits=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity and whether it is toxic."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.grade_texts(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
+
+
+def span_report(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+    """Counts of the spans of each ``base`` kind, their digest, and all spans as text."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
+                        F.sha2(written(of(*base)), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return span_report(secrets.find_secrets(read_table(spark, folder, "documents")), ("assign", "access", "hex"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document."""
+    return mixing.mix(read_table(spark, folder, "documents"))
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there; shards are even in bytes."""
+    dealt = sharding.assign(read_table(spark, folder, "documents"), shards=16)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
