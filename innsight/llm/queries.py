@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import bpe, exact, mixing, quality, secrets, sharding, simhash, toxicity
+from innsight.llm import bpe, chat, exact, mixing, personal, quality, secrets, sharding, simhash, toxicity
 from innsight.sources.tables import read_table
 
 
@@ -61,3 +61,14 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     dealt = sharding.assign(read_table(spark, folder, "documents"), shards=16)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = read_table(spark, folder, "documents")
+    return span_report(personal.find_personal_data(docs, personal.fit(docs)), personal.KINDS)
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and texts to learn, read back from its windows."""
+    return chat.read_back(chat.format_conversations(conversations))
