@@ -103,6 +103,19 @@ def bookings_by(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
 
 
+def bookings_per_hotel(valid: DataFrame) -> DataFrame:
+    return valid.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("bookings"))
+
+
+def bookings_by_detail(per_hotel: DataFrame, hotels: DataFrame, column: str) -> DataFrame:
+    """Valid bookings per value of the hotel detail ``column``, from the counts
+    per hotel: the same as counting the bookings joined to every distinct hotel
+    row, without joining a single booking."""
+    h = distinct_hotels(hotels).select(F.col("id").alias("__hid"), column)
+    return (per_hotel.join(h, F.col("hotel_id") == F.col("__hid"), "left")
+            .groupBy(column).agg(F.sum("bookings").alias("count")))
+
+
 def stay_classes(valid: DataFrame, bands=AS_WRITTEN) -> DataFrame:
     """``booking_id``, ``hotel_id``, ``stay_duration`` and its class."""
     nights = stay_duration()

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innsight.functions.stays import AS_WRITTEN, TIERED
 from innsight.operators import bookings as B
@@ -20,7 +21,7 @@ from innsight.plans import inputs, loads, publishing, weather_jobs
 from innsight.session import new_workspace
 from innsight.sources import message_log
 from innsight.sources.tables import read_table, table_path
-from innsight.sources.warehouse import PathTable
+from innsight.sources.warehouse import BucketedTable, PathTable
 from innsight.streaming import weather_stream as WS
 
 # Replays of the weather log in the named query start here.
@@ -53,12 +54,14 @@ def bookings_with_hotels(spark: SparkSession, folder: str) -> DataFrame:
 
 def bookings_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Valid bookings per hotel country."""
-    return B.bookings_by(bookings_with_hotels(spark, folder), "country")
+    return B.bookings_by_detail(B.bookings_per_hotel(inputs.valid_bookings(spark, folder)),
+                                read_table(spark, folder, "hotels"), "country")
 
 
 def bookings_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Valid bookings per hotel city."""
-    return B.bookings_by(bookings_with_hotels(spark, folder), "city")
+    return B.bookings_by_detail(B.bookings_per_hotel(inputs.valid_bookings(spark, folder)),
+                                read_table(spark, folder, "hotels"), "city")
 
 
 def bookings_by_check_in_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +271,8 @@ def booking_load(spark: SparkSession, folder: str, job: str,
     log = PathTable(f"{ws}/warehouse/load_checkpoints")
     loads.restore_checkpoints(spark, log, read_table(spark, folder, "load_checkpoints"))
     return loads.IncrementalLoad(
-        spark, read_table(spark, folder, "bookings"), PathTable(f"{ws}/warehouse/bookings"),
+        spark, read_table(spark, folder, "bookings"),
+        BucketedTable(f"{ws}/warehouse/bookings", keys=I.BOOKING_KEYS),
         log, f"{ws}/staging/bookings", lookback=lookback,
         initial_target=read_table(spark, folder, "booking_target"))
 
@@ -384,5 +388,8 @@ def weather_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stay_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct valid stay, the nearby readings dated within it: count,
     average, lowest and highest Celsius value."""
+    # A hotel with several rows in one cell has each reading there once.
+    cells = (inputs.repaired_hotels(spark, folder)
+             .select("id", F.substring("geohash", 1, 3).alias("geohash")).distinct())
     return S.stay_weather(inputs.valid_bookings(spark, folder),
-                          inputs.hotel_weather_pairs(spark, folder))
+                          W.proximity_join(cells, inputs.weather_with_geohash(spark, folder)))

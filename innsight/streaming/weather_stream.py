@@ -19,10 +19,13 @@ from innsight.plans.weather_jobs import decode_log
 from innsight.sources.paths import as_glob
 from innsight.sources.message_log import LOG_SCHEMA
 
+NO_FILE_IS_TOO_OLD = "100000d"
+
 
 def weather_rows(spark: SparkSession, log_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The decoded stream of readings, one row per log position."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    # By default the source skips files a week older than the newest one.
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", NO_FILE_IS_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return decode_log(reader.parquet(as_glob(spark, log_glob)))
