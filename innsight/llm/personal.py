@@ -194,8 +194,10 @@ def fit_potentials(texts: list[str]) -> Potentials:
 
 def fit(docs: DataFrame) -> Potentials:
     """Fit on a bounded sample of documents that may hold personal data, the same for each run."""
-    sample = (docs.select("doc_id", "text").filter(F.col("text").rlike(r"@|\+[0-9]|[0-9]{4}"))
-              .orderBy(F.xxhash64("doc_id", F.lit("personal")), "doc_id", F.length("text")).limit(SAMPLE_DOCUMENTS))
+    order = F.xxhash64("doc_id", F.lit("personal"))
+    chosen = (docs.filter(F.col("text").rlike(r"@|\+[0-9]|[0-9]{4}")).select("doc_id")
+              .orderBy(order, "doc_id").limit(SAMPLE_DOCUMENTS).distinct())
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null").orderBy(order, "text")
     texts, size = [], 0
     for row in sample.toLocalIterator():
         size += len(row.text)
