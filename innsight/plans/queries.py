@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.stays import AS_WRITTEN, TIERED
 from innsight.operators import bookings as B
+from innsight.operators import history
 from innsight.operators import hotels as H
 from innsight.operators import incremental as I
 from innsight.operators import quality as Q
@@ -393,3 +394,14 @@ def stay_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
              .select("id", F.substring("geohash", 1, 3).alias("geohash")).distinct())
     return S.stay_weather(inputs.valid_bookings(spark, folder),
                           W.proximity_join(cells, inputs.weather_with_geohash(spark, folder)))
+
+
+def booking_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each booking with the time until which it held."""
+    return history.booking_versions(read_table(spark, folder, "bookings"), read_table(spark, folder, "booking_target"))
+
+
+def reconcile_booking_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse booking keys that are wrong and that the next load won't mend."""
+    return history.reconcile(read_table(spark, folder, "bookings"), read_table(spark, folder, "booking_target"),
+                             _current_cursor(spark, folder))
