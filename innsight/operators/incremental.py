@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,14 +147,22 @@ def load_row_counts(source: DataFrame, target: DataFrame, since_micros: int,
     return stages.unionByName(_as_stages(after))
 
 
-def interval_starts(log: DataFrame, source: str) -> list[int]:
-    """The distinct checkpoint values of a source, ascending, in microseconds.
+def load_starts(times: DataFrame, log: DataFrame, source: str) -> DataFrame:
+    """``times`` (with a column ``__time``) plus ``__start``: the latest checkpoint
+    of the source at or before that time; rows without one are left out.
 
-    The checkpoint history grows by one row per load, so it is small."""
-    rows = (log.where(F.col("tablename") == F.lit(source))
-            .select(F.unix_micros("start_time").alias("m")).distinct()
-            .orderBy("m").collect())
-    return [int(r["m"]) for r in rows if r["m"] is not None]
+    Checkpoints are looked up by day.  Each day holds its own and the last one
+    before it, so only the days, whose number the calendar bounds, are put in order."""
+    day = lambda column: F.expr(f"unix_micros({column}) div {24 * 3600 * 1_000_000}")
+    starts = (log.where((F.col("tablename") == F.lit(source)) & F.col("start_time").isNotNull())
+              .groupBy(day("start_time").alias("__day")).agg(F.collect_set("start_time").alias("__own")))
+    timed = times.where("__time is not null").withColumn("__day", day("__time"))
+    earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (timed.select("__day").distinct().join(starts, "__day", "full")
+            .withColumn("__before", F.max(F.array_max("__own")).over(earlier)))
+    own = F.array_max(F.filter("__own", lambda t: t <= F.col("__time")))
+    return (timed.join(days, "__day").withColumn("__start", F.coalesce(own, "__before"))
+            .where("__start is not null").select(*times.columns, "__start"))
 
 
 def rebuild_from_history(source: DataFrame, log: DataFrame, source_name: str = "bookings",
@@ -162,20 +170,12 @@ def rebuild_from_history(source: DataFrame, log: DataFrame, source_name: str = "
     """The table that replaying every recorded load interval in order gives.
 
     Interval i holds rows with t_i <= cursor < t_(i+1).  Replaying the loads
-    keeps, for each key, all rows of the latest interval that holds the key,
-    which is computed directly: tag each row with its interval, take the
-    largest interval per key (a partial aggregation, safe for hot keys) and
-    keep the rows of that interval."""
-    starts = interval_starts(log, source_name)
-    if not starts:
-        return source.where(F.lit(False))
-    bounds = F.array(*[micros_literal(m) for m in starts])
-    cur = F.col(cursor)
-    tagged = (source.where(keys_present(keys) & (cur >= micros_literal(starts[0])))
-              .withColumn("__interval", F.size(F.filter(bounds, lambda t: t <= cur))))
-    latest = tagged.groupBy(*keys).agg(F.max("__interval").alias("__latest"))
-    return (tagged.join(latest, list(keys), "inner")
-            .where(F.col("__interval") == F.col("__latest"))
+    keeps, for each key, all rows of the latest interval that holds the key.
+    That is the interval of the key's largest cursor (a partial aggregation,
+    safe for hot keys), so the rows from its start on stay."""
+    latest = source.where(keys_present(keys)).groupBy(*keys).agg(F.max(cursor).alias("__time"))
+    return (source.join(load_starts(latest, log, source_name), list(keys), "inner")
+            .where(F.col(cursor) >= F.col("__start"))
             .select(*source.columns))
 
 

@@ -152,8 +152,10 @@ def hotel_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def warm_stay_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Valid bookings paired with above-freezing readings near their hotel."""
-    return S.warm_stay_pairs(inputs.valid_bookings(spark, folder),
-                             inputs.hotel_weather_pairs(spark, folder))
+    valid = inputs.valid_bookings(spark, folder)
+    sizes = S.warm_pair_sizes(valid, inputs.repaired_hotels(spark, folder),
+                              inputs.weather_with_geohash(spark, folder))
+    return S.warm_stay_pairs(valid, inputs.hotel_weather_pairs(spark, folder), sizes=sizes)
 
 
 def warm_stays_during_stay(spark: SparkSession, folder: str) -> DataFrame:

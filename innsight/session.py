@@ -49,9 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
                 "that every executor can reach")
-        root = tempfile.mkdtemp(prefix="innsight-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="innsight-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

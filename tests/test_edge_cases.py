@@ -213,10 +213,14 @@ def test_salted_join_equals_the_plain_join(spark):
                                  + [(None, 5)], "k int, v int")
     right = spark.createDataFrame([(1, j) for j in range(40)] + [(k, 1) for k in range(2, 40)]
                                   + [(None, 7)], "k int, w int")
-    from innsight.operators.skew import hot_keys
-    hot = {r["__k"]: r["__salts"] for r in hot_keys(left, right, "k", "k", 10, 100).collect()}
-    assert hot.get(1, 0) > 1 and len(hot) <= 10
-    joined = salted_join(left, right, "k", "k", max_hot_keys=10, min_rows_per_salt=100)
+    from innsight.operators.skew import hot_keys, key_sizes
+    # The larger side is dealt, whichever it is.
+    for one, other, deal_left in ((left, right, True), (right, left, False)):
+        hot = hot_keys(key_sizes(one, other, "k", "k"), 10).collect()
+        assert [tuple(r) for r in hot] == [(1, 10, deal_left)]
+    swapped = salted_join(right, left, "k", "k")
+    assert swapped.count() == 300 * 40 + 28
+    joined = salted_join(left, right, "k", "k")
     got = sorted(tuple(x) for x in joined.select(side(LEFT, "k"), side(LEFT, "v"), side(RIGHT, "w")).collect())
     plain = left.join(right, left["k"] == right["k"]).select(left["k"], left["v"], right["w"])
     assert got == sorted(tuple(x) for x in plain.collect())
@@ -253,8 +257,8 @@ def test_measured_salting_keeps_the_pairs(spark):
                                    "id bigint, geohash string")
     readings = spark.createDataFrame([("u4p" + c + "x",) for c in "bcdefg"] + [("s0001",)],
                                      "geohash_weather string")
-    plain = W.proximity_join(hotels, readings)
-    salted = W.proximity_join(hotels, readings, salt_hot_keys=True, min_rows_per_salt=10)
+    plain = W.proximity_join(hotels, readings, salts={})
+    salted = W.proximity_join(hotels, readings)
     assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
 
 
@@ -265,3 +269,34 @@ def test_sql_over_named_frames_and_stage_counts(spark):
     assert sorted((r.hotel_id or 0, r.n) for r in got) == [(0, 1), (5, 2)]
     counts = {r.stage: r.rows for r in I.row_counts(all=b, keyed=b.where("hotel_id IS NOT NULL")).collect()}
     assert counts == {"all": 3, "keyed": 2}
+
+
+def test_rebuild_keeps_the_rows_of_each_keys_latest_load(spark):
+    import datetime as dt
+    at = lambda day, hour=0: dt.datetime(2017, 1, day, hour, tzinfo=dt.timezone.utc)
+    old = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame(
+        [("bookings", old), ("bookings", at(3, 6)), ("bookings", at(3, 18)), ("bookings", at(3, 18)),
+         ("bookings", None), ("hotels", at(9))], "tablename string, start_time timestamp")
+    rows = [(1, 1, at(1)), (1, 1, at(2)),  # one load: both stay
+            (2, 1, at(3, 5)), (2, 1, at(3, 7)),  # the later load replaces the earlier
+            (3, 1, at(3, 17)), (3, 1, at(3, 18)), (3, 1, at(20)), (3, 1, at(20)),
+            (4, 1, None), (None, 1, at(1)), (5, 1, dt.datetime(1899, 12, 31, tzinfo=dt.timezone.utc))]
+    source = spark.createDataFrame(rows, "id long, hotel_id long, date_time timestamp")
+    kept = I.rebuild_from_history(source, log).selectExpr("id", "cast(date_time as string) t").collect()
+    assert sorted(tuple(r) for r in kept) == [
+        (1, "2017-01-01 00:00:00"), (1, "2017-01-02 00:00:00"), (2, "2017-01-03 07:00:00"),
+        (3, "2017-01-03 18:00:00"), (3, "2017-01-20 00:00:00"), (3, "2017-01-20 00:00:00")]
+    assert I.rebuild_from_history(source, log.where("tablename = 'hotels'")).count() == 0
+
+
+def test_stays_over_several_spans_meet_each_reading_once(spark):
+    bookings = [(1, 9, None, "2017-01-30", "2017-06-02", 0, 5), (2, 9, None, "2017-03-01", "2017-03-01", 0, 5),
+                (3, 9, None, "2017-03-05", "2017-03-01", 0, 5), (4, 9, None, None, "2017-03-01", 0, 5),
+                (5, 9, None, "1969-12-30", "1970-01-02", 0, 5)]
+    valid = spark.createDataFrame(bookings, BOOKING_SCHEMA + ", idle_days int")
+    days = ["2017-01-29", "2017-01-30", "2017-03-01", "2017-06-01", "2017-06-02", "1969-12-31", "1970-01-01", "odd"]
+    pairs = spark.createDataFrame([(9, 1.0, d) for d in days], "id bigint, avg_tmpr_c double, wthr_date string")
+    got = S.warm_stay_pairs(valid, pairs, during_stay=True).select("booking_id", "wthr_date").collect()
+    assert sorted(map(tuple, got)) == [(1, "2017-01-30"), (1, "2017-03-01"), (1, "2017-06-01"),
+                                       (5, "1969-12-31"), (5, "1970-01-01")]

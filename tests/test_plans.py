@@ -37,3 +37,11 @@ def test_warm_filter_and_pruning_reach_the_weather_scan(spark):
     assert "GreaterThan(avg_tmpr_c,0.0)" in plan
     # Counting pairs reads only the columns it needs from the readings.
     assert "ReadSchema: struct<lng:double,lat:double,avg_tmpr_c:double>" in plan
+
+
+@pytest.mark.parametrize("name, part", [
+    ("hotel_weather_pairs", "__salt"), ("warm_stay_pairs", "__salt"), ("warm_stays_during_stay", "__span"),
+])
+def test_joins_that_multiply_rows_are_split_within_a_key(spark, name, part):
+    plan = plan_of(getattr(queries, name)(spark, data_dir("sf0.001")))
+    assert any("Join" in line and line.count(part) >= 2 for line in plan.splitlines()), plan
