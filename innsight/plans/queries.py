@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from innsight.functions.stays import AS_WRITTEN, TIERED
 from innsight.operators import bookings as B
-from innsight.operators import history
+from innsight.operators import demand, history, nearest
 from innsight.operators import hotels as H
 from innsight.operators import incremental as I
 from innsight.operators import quality as Q
 from innsight.operators import stays as S
 from innsight.operators import weather as W
 from innsight.plans import inputs, loads, publishing, weather_jobs
+from innsight.plans.refresh import refresh
 from innsight.session import new_workspace
 from innsight.sources import message_log
 from innsight.sources.tables import read_table, table_path
 from innsight.sources.warehouse import BucketedTable, PathTable
+from innsight.streaming import city_weather
 from innsight.streaming import weather_stream as WS
 
 # Replays of the weather log in the named query start here.
@@ -148,6 +150,17 @@ def hotel_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
                       inputs.weather_with_geohash(spark, folder))
 
 
+def hotel_nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather station nearest to each position of a repaired hotel."""
+    return nearest.nearest_stations(inputs.repaired_hotels(spark, folder), read_table(spark, folder, "weather"))
+
+
+def hotel_demand_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, nights and the nearby temperature per hotel and month."""
+    return demand.demand_by_month(read_table(spark, folder, "bookings"), inputs.repaired_hotels(spark, folder),
+                                  inputs.weather_with_geohash(spark, folder))
+
+
 # --- bookings with warm weather -------------------------------------------------
 
 def warm_stay_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,6 +354,13 @@ def repair_hotels(spark: SparkSession, folder: str) -> DataFrame:
                                     PathTable(f"{ws}/warehouse/hotels"))
 
 
+def refresh_published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every published table after the whole chain has run."""
+    tables = {name: read_table(spark, folder, name) for name in ("hotels", "geocodes", "weather", "weather_messages")}
+    return refresh(spark, booking_load(spark, folder, "refresh_published_tables"), *tables.values(),
+                   new_workspace(spark, "refresh_published_tables"), database="publish_db")
+
+
 # --- the weather message log --------------------------------------------------------
 
 def weather_log_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,6 +408,14 @@ def weather_stream(spark: SparkSession, folder: str) -> DataFrame:
                          f"{ws}/warehouse/weather", f"{ws}/checkpoints/weather_stream")
 
 
+def city_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily temperature statistics per hotel city after the stream has consumed the log."""
+    ws = new_workspace(spark, "city_weather_stream")
+    hotels = publishing.repair_hotels(spark, read_table(spark, folder, "hotels"), read_table(spark, folder, "geocodes"),
+                                      PathTable(f"{ws}/warehouse/hotels"))
+    return city_weather.run_to_end(spark, table_path(folder, "weather_messages"), hotels, f"{ws}/city_weather")
+
+
 def stay_weather_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct valid stay, the nearby readings dated within it: count,
     average, lowest and highest Celsius value."""
