@@ -16,7 +16,7 @@ TIE_FREE = [n for n in NAMES if n not in {
     "stay_class_counts", "warm_stay_pairs", "warm_stays_during_stay", "child_presence",
     "preference_counts", "preferred_stay", "preferred_stay_tiered", "preferred_stay_per_hotel",
     "validate_bookings", "publish_booking_reports", "stay_weather_summary",
-    "bookings_by_check_in_year"}]
+    "bookings_by_check_in_year", "refresh_published_tables"}]
 
 
 @pytest.mark.parametrize("name", NAMES)
