@@ -19,6 +19,7 @@ from innsight.operators.skew import LEFT, RIGHT, salted_join, side
 EARTH_RADIUS_KM = 6371.0
 #: Cubes of size k are 4 / 4**k wide: all of the sphere at 0, about 400 m at the last.
 SIZES = 9
+AXES = ("__x", "__y", "__z")
 
 
 def usable_points(df: DataFrame, lat: str, lng: str) -> DataFrame:
@@ -33,10 +34,22 @@ def _in_space(df: DataFrame, lat: str, lng: str) -> DataFrame:
     return df.select("*", (F.cos(la) * F.cos(lo)).alias("__x"), (F.cos(la) * F.sin(lo)).alias("__y"), F.sin(la).alias("__z"))
 
 
-def _cube(size: Column, around: tuple = (0, 0, 0)) -> Column:
-    """The name of the point's cube of a size, or of the one ``around`` steps beside it."""
-    steps = [F.floor(F.col(axis) * F.pow(F.lit(4.0), size - 1)) + step for axis, step in zip(("__x", "__y", "__z"), around)]
-    return F.concat_ws(":", size, *steps)
+def _place(axis: str, size: Column) -> Column:
+    """Which cube of a size the point lies in along one axis."""
+    return F.floor(F.col(axis) * F.pow(F.lit(4.0), size - 1))
+
+
+def _cube(size: Column) -> Column:
+    """The name of the point's cube of a size."""
+    return F.concat_ws(":", size, *[_place(axis, size) for axis in AXES])
+
+
+def _cubes_around(points: DataFrame) -> DataFrame:
+    """``points`` once for each of the 27 cubes of ``__size`` in and around their own, named ``__cube``."""
+    for axis in AXES:
+        place = _place(axis, F.col("__size"))
+        points = points.withColumn(f"{axis}_cube", F.explode(F.sequence(place - 1, place + 1)))
+    return points.withColumn("__cube", F.concat_ws(":", "__size", *[f"{axis}_cube" for axis in AXES]))
 
 
 def nearest_stations(hotels: DataFrame, stations: DataFrame) -> DataFrame:
@@ -50,16 +63,14 @@ def nearest_stations(hotels: DataFrame, stations: DataFrame) -> DataFrame:
     h = _in_space(usable_points(hotels.select(point), "latitude", "longitude").distinct(), "latitude", "longitude")
     s = _in_space(usable_points(stations.select("lat", "lng"), "lat", "lng").distinct(), "lat", "lng")
     sizes = F.explode(F.sequence(F.lit(0), F.lit(SIZES - 1)))
-    around = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-    reach = (s.withColumn("__size", sizes)
-             .withColumn("__cube", F.explode(F.array(*[_cube(F.col("__size"), step) for step in around]))))
+    reach = _cubes_around(s.withColumn("__size", sizes))
     # Size 0 needs no lookup: its cubes always reach every station.
     near = (h.withColumn("__size", sizes).where("__size > 0").withColumn("__cube", _cube(F.col("__size")))
             .join(reach.select("__cube").distinct(), "__cube").groupBy(point).agg(F.max("__size").alias("__near")))
     search = (h.join(near, point, "left")
               .withColumn("__cube", _cube(F.greatest(F.coalesce("__near", F.lit(0)) - 1, F.lit(0)))))
     pairs = salted_join(search, reach, "__cube", "__cube")
-    chord = F.sqrt(sum((side(LEFT, axis) - side(RIGHT, axis)) ** 2 for axis in ("__x", "__y", "__z")))
+    chord = F.sqrt(sum((side(LEFT, axis) - side(RIGHT, axis)) ** 2 for axis in AXES))
     best = F.min(F.struct(chord.alias("chord"), side(RIGHT, "lat").alias("lat"), side(RIGHT, "lng").alias("lng")))
     km = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("__best.chord") / 2, F.lit(1.0)))
     return (pairs.groupBy(*[side(LEFT, c).alias(c) for c in point]).agg(best.alias("__best"))

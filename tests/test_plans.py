@@ -15,6 +15,7 @@ def plan_of(df) -> str:
     "warm_stay_pairs", "preference_counts", "preferred_stay", "repeated_change_keys",
     "weather_log_from_time", "booking_upsert", "stay_weather_summary", "hotel_weather_coverage",
     "warm_stays_during_stay", "rebuild_target_from_history",
+    "hotel_demand_by_month", "hotel_nearest_station",
 ])
 def test_no_python_or_nested_loop_operators(spark, name):
     plan = plan_of(getattr(queries, name)(spark, data_dir("sf0.001")))
