@@ -103,14 +103,23 @@ def mentions(text: str, known: list[Span]) -> list[Mention]:
 def links(nodes: list[Mention]) -> list[tuple[int, int, int]]:
     """(earlier, later, type): 0 between neighbours, 1 between distant similar mentions.
 
-    A mention is linked with the last one before it that is similar, so a value
-    repeated often gives a chain and not all its pairs."""
-    found, last = [(i - 1, i, 0) for i in range(1, len(nodes))], {}
+    Each unknown mention is linked with a pattern's find of the same value, or else of
+    a similar one, wherever it stands, so every repeat has its evidence at first hand.
+    Without such a find it is linked with the last similar mention before it.  So a
+    value repeated often never gives all its pairs."""
+    ends = [n.core[-SHARED_END:] if n.core.isdigit() else n.core for n in nodes]
+    same, similar, last = {}, {}, {}
     for i, node in enumerate(nodes):
-        end = node.core[-SHARED_END:] if node.core.isdigit() else node.core
-        if end in last:
-            found.append((last[end], i, 1))
-        last[end] = i
+        if node.label:
+            same.setdefault(node.core, i)
+            similar.setdefault(ends[i], i)
+    found = [(i - 1, i, 0) for i in range(1, len(nodes))]
+    for i, (node, end) in enumerate(zip(nodes, ends)):
+        if not node.label:
+            other = same.get(node.core, similar.get(end, last.get(end)))
+            if other is not None:
+                found.append((min(other, i), max(other, i), 1))
+            last[end] = i
     return found
 
 
@@ -129,8 +138,8 @@ def label_chances(nodes: list[Mention], potentials: Potentials) -> np.ndarray:
     """The chance of each label for every node, by loopy message passing."""
     own = np.stack([potentials.shapes @ shape(n) for n in nodes])
     for i, node in enumerate(nodes):
-        if node.label:  # known for sure
-            own[i] = np.where(np.arange(own.shape[1]) == node.label, 0.0, -50.0)
+        if node.label:  # known for sure, however many unknown mentions are linked with it
+            own[i] = np.where(np.arange(own.shape[1]) == node.label, 0.0, -np.inf)
     edges = np.array(links(nodes), int).reshape(-1, 3)
     source, target = np.concatenate([edges[:, :2], edges[:, 1::-1]]).T
     gain = np.exp(potentials.agree[np.tile(edges[:, 2], 2)])[:, None]

@@ -51,6 +51,17 @@ def test_repeats_in_another_form_share_the_label(potentials):
     assert personal.personal_spans("Order 777 888 9999 of 777-888-9999, 12 items", potentials) == []
 
 
+@pytest.mark.parametrize("copies", [1, 2, 3, 30])
+@pytest.mark.parametrize("find, copy, kind", [
+    ("+1 (132) 555-1352", "132 555 1352", "phone_repeat"),
+    ("jo.doe@mail.example.org", "jo.doe at mail.example.org", "email_repeat")])
+def test_every_repeat_is_found_before_and_after_the_find(potentials, find, copy, kind, copies):
+    repeats = f"again {copy}, order 777 888 9999; " * copies
+    for text in (f"{find} {repeats}", f"{repeats} {find}", f"{repeats} {find} {repeats}"):
+        added = [(k, text[a:b]) for k, a, b in personal.personal_spans(text, potentials) if k.endswith("_repeat")]
+        assert added == [(kind, copy)] * text.count(copy)
+
+
 def test_rows(spark, potentials):
     rows = [(1, None, 1), (2, "", 1), (3, "é a@b.org " + "1" * 50000 + "a" * 50000, 1), (3, "é a@b.org", 1), (None, "x", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
