@@ -34,6 +34,11 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
+def digest(text: Column) -> Column:
+    """The same for all texts that count as equal."""
+    return F.sha2(normalised(text), 256)
+
+
 def slot(key: Column, depth: int) -> Column:
     """The leading ``depth`` bits of the key."""
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
@@ -119,5 +124,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``; of rows equal in id and text one stays."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """``docs`` without the rows whose id and text digest stand in ``dropped``
+    (doc_id, text_sha256); of rows equal in id and text one stays.
+
+    An id may stand on several texts, so the id alone never drops a row."""
+    gone = dropped.select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_sha256"))
+    rows = docs.withColumn("row_sha256", digest(F.col("text")))
+    left = rows.join(gone, (F.col("doc_id") == F.col("gone_id")) & (F.col("row_sha256") == F.col("gone_sha256")), "left_anti")
+    # The digest follows from the text; naming it keeps the join's partitions.
+    return left.dropDuplicates(["doc_id", "row_sha256", "text"]).select(docs.columns)

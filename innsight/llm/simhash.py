@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.components import connected_components
-from innsight.llm.exact import without
+from innsight.llm.exact import digest, without
 from innsight.llm.text import stored
 
 #: Words in a shingle, and bits in which the fingerprints of near duplicates may differ.
@@ -65,14 +65,18 @@ def fingerprint(text: str | None) -> int:
     return int(np.packbits(2 * votes > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every row's whole text, as a signed long."""
+def fingerprints(docs: DataFrame, *carried: str) -> DataFrame:
+    """(doc_id, fp, *carried): the fingerprint of every row's whole text, as a signed
+    long, beside the row's ``carried`` columns."""
+    names = ["doc_id", "fp", *carried]
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             found = np.array([fingerprint(text.as_py()) for text in part.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found)], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found), *part.columns[2:]], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(batches, "doc_id long, fp long")
+    kinds = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in carried)
+    return docs.select(F.col("doc_id").cast("long"), "text", *carried).mapInArrow(batches, f"doc_id long, fp long{kinds}")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -181,14 +185,14 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy("bucket", "low", "high").applyInPandas(links, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fp, component_id): for every row the smallest doc_id that a chain
-    of near duplicates reaches from it, its own included.
+def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, *carried: str) -> DataFrame:
+    """(doc_id, fp, component_id, *carried): for every row the smallest doc_id that a
+    chain of near duplicates reaches from it, its own included.
 
     NULL texts and texts without words share fingerprint 0.  Repeated rows give
     repeated rows; a NULL doc_id is reported, but names no component unless its
     whole component has no other."""
-    marked = stored(fingerprints(docs), "simhash-fingerprints")
+    marked = stored(fingerprints(docs, *carried), "simhash-fingerprints")
     nodes = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-nodes")
     links = near_links(nodes.select("fp"), max_bits)
     component = connected_components(links, "simhash-links")
@@ -196,11 +200,13 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
              .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = named.join(smallest, "component").select("fp", "component_id")
-    return marked.join(labels, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(labels, "fp").select("doc_id", "fp", "component_id", *carried)
 
 
 def keep_one_each(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs``, one for each group of near duplicates: that with the
     smallest doc_id.  Of rows equal in id and text one stays; rows without doc_id
     all stay."""
-    return without(docs, near_duplicates(docs, max_bits).filter("doc_id != component_id"))
+    # Texts with equal digests have equal words, so they share their fingerprint and verdict.
+    texts = docs.select("doc_id", "text", digest(F.col("text")).alias("text_sha256"))
+    return without(docs, near_duplicates(texts, max_bits, "text_sha256").filter("doc_id != component_id"))

@@ -47,6 +47,13 @@ def test_texts_with_equal_keys_stay_apart(spark, monkeypatch):
     assert got == {(r.text_sha256, r["count"]) for r in sizes}
 
 
+def test_a_copy_does_not_drop_another_text_of_its_id(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("one", "two"))
+    docs = spark.createDataFrame([(1, one), (5, one), (5, two), (5, two)], "doc_id long, text string")
+    for kept in (exact.drop_copies(docs), simhash.keep_one_each(docs)):
+        assert sorted(map(tuple, kept.collect())) == [(1, one), (5, two)]
+
+
 def brute_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
