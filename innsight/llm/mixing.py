@@ -49,31 +49,33 @@ def targets(sizes: DataFrame) -> DataFrame:
         "source", "source_size", F.least(most, F.coalesce(F.col("level") * F.col("weight"), most)).alias("target"))
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, source_size, target, taken): for every row of ``docs`` its
-    words, those of its source, the source's target, and the words that the mix
-    takes from it, a multiple of its size.
+def mix(docs: DataFrame, *carried: str) -> DataFrame:
+    """(doc_id, size, source_size, target, taken, *carried): for every row of ``docs``
+    its words, those of its source, the source's target, and the words that the mix
+    takes from it, a multiple of its size, beside the row's ``carried`` columns.
 
     A NULL source is a source of its own, last in order.  NULL texts have no
     words and aren't taken.  Repeated rows count each, with equal shares where
-    they stand beside each other; reruns over the same rows agree."""
-    sized = stored(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"),
-                               random_key("doc_id").alias("key")), "mix-sizes")
+    they stand beside each other; reruns over the same rows agree.  Rows without
+    doc_id are placed by their text."""
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("name", F.coalesce("doc_id", F.xxhash64("text")))
+    sized = stored(named.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                                random_key("name").alias("key"), *carried), "mix-sizes")
     goals = stored(targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     placed = with_total_before(sized, "source", "key", ["doc_id", "size"], "size").alias("d")
     joined = placed.join(small(goals, BROADCAST_SOURCES).alias("g"), F.col("d.source").eqNullSafe(F.col("g.source")))
     passes = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0)))
     rest = F.col("target") - passes * F.col("source_size")
     copies = passes + (F.col("before") + F.col("size") / 2 < rest).cast("long")
-    return joined.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"))
+    return joined.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), *carried)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken.
 
-    Rows without doc_id or without words aren't part of the mix."""
-    copies = (mix(docs).filter("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("copies"))
-              .select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("taken_copies")))
-    joined = docs.join(copies, docs["doc_id"] == copies["taken_id"])
-    return joined.select(*[docs[c] for c in docs.columns], F.explode("taken_copies").alias("taken_copy")).select(
-        *docs.columns)
+    Rows are told apart by their place in a stored copy, so those without doc_id or
+    with a repeated one count like any other.  Rows without words aren't part of the mix."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")), "mix-rows")
+    taken = (mix(rows.select("place", "row.doc_id", "row.source", "row.text"), "place").filter("taken > 0")
+             .select("place", F.sequence(F.lit(1), F.expr("cast(taken div nullif(size, 0) as int)")).alias("copies")))
+    return rows.join(taken, "place").select("row", F.explode("copies")).select("row.*")

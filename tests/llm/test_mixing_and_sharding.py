@@ -64,6 +64,17 @@ def test_mixed_documents_repeat_whole_rows(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_a_shared_id_take_part(spark):
+    rows = [(None if i % 2 else i % 20, f"w{i} " * (1 + i % 5), "ab"[i % 3 == 0]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = Counter(map(tuple, mixing.mixed_documents(docs).collect()))
+    want = shares(Counter({s: sum(len(t.split()) for _, t, x in rows if x == s) for s in "ab"}))
+    for source in "ab":
+        words = sum(n * len(t.split()) for (_, t, s), n in mixed.items() if s == source)
+        assert abs(words - want[source]) <= 5
+    assert any(i is None for i, *_ in mixed) and max(mixed.values()) <= 2
+
+
 def test_shards_are_even_and_numbered(spark):
     rows, docs = documents(spark)
     got = sharding.assign(docs, 16).collect()
