@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import bpe, chat, exact, mixing, personal, quality, secrets, sharding, simhash, toxicity
+from innsight.llm import bpe, chat, exact, mixing, personal, quality, secrets, sharding, simhash, token_files, toxicity
+from innsight.session import new_workspace
 from innsight.sources.tables import read_table
 
 
@@ -72,3 +73,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation's turns and texts to learn, read back from its windows."""
     return chat.read_back(chat.format_conversations(conversations))
+
+
+def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document's ids in the token files of the corpus."""
+    path = new_workspace(spark, "token-files")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
