@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import bpe, chat, exact, mixing, personal, quality, secrets, sharding, simhash, token_files, toxicity
+from innsight.llm import bpe, chat, exact, mixing, personal, quality, repeats, secrets, sharding, simhash, token_files, toxicity
 from innsight.session import new_workspace
 from innsight.sources.tables import read_table
 
@@ -80,3 +80,17 @@ def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
     path = new_workspace(spark, "token-files")
     token_files.write_tokens(read_table(spark, folder, "documents"), path)
     return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeat_report(docs: DataFrame) -> DataFrame:
+    """The number of runs of repeated words in each of ``docs``, the longest one, and
+    digests of all runs and of the text without the repeats."""
+    found = repeats.collapse_repeats(docs)
+    # Runs go by start, then period, so the first of the longest has the smallest of both.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
