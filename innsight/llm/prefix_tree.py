@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import batched, groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,8 @@ PART_TURNS = 10_000
 BROADCAST_HEADS = 100_000
 #: Conversation ids that one piece of a list holds.
 PIECE_IDS = 50_000
+#: Rows that a task hands back together.
+ROWS_AT_ONCE = 10_000
 
 ROOT = "0.0.0"
 NODES = ("conv_id long, depth long, parent_conv_id long, head string, n_convs long, n_children long, "
@@ -75,18 +77,23 @@ def id_list_digests(ends: DataFrame) -> DataFrame:
     Pieces of the lists are written in parallel; only they are hashed in order."""
     def pieces(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for node, ids in part.groupby("node", sort=False)["conv_id"]:
-                for i in range(0, len(ids), PIECE_IDS):
-                    piece = ids.iloc[i:i + PIECE_IDS]
-                    yield pd.DataFrame({"node": [node], "least": [piece.iloc[0]], "ids": [",".join(map(str, piece))]})
+            found = []
+            for node, rows in groupby(zip(part["node"], part["conv_id"]), key=lambda row: row[0]):
+                ids = [i for _, i in rows]
+                found += [(node, ids[i], ",".join(map(str, ids[i:i + PIECE_IDS]))) for i in range(0, len(ids), PIECE_IDS)]
+            yield pd.DataFrame(found, columns=["node", "least", "ids"])
 
     def digests(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for part in parts for row in zip(part["node"], part["ids"]))
-        for node, of_node in groupby(rows, key=lambda row: row[0]):
-            digest = sha256()
-            for i, (_, ids) in enumerate(of_node):
-                digest.update(("," * (i > 0) + ids).encode())
-            yield pd.DataFrame({"node": [node], "ends_sha256": [digest.hexdigest()]})
+        for found in batched(map(digest, groupby(rows, key=lambda row: row[0])), ROWS_AT_ONCE):
+            yield pd.DataFrame(found, columns=["node", "ends_sha256"])
+
+    def digest(listed: tuple[str, Iterator[tuple[str, str]]]) -> tuple[str, str]:
+        node, rows = listed
+        hashed = sha256()
+        for i, (_, ids) in enumerate(rows):
+            hashed.update(("," * (i > 0) + ids).encode())
+        return node, hashed.hexdigest()
 
     listed = (ends.select("node", "conv_id").repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
               .mapInPandas(pieces, "node string, least long, ids string"))
@@ -129,9 +136,9 @@ def _swept(containers: DataFrame) -> DataFrame:
     def nodes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = ((container, (head, depth, list(zip(first, second, chars)), *rest)) for part in parts
                 for container, head, depth, first, second, chars, *rest in part.itertuples(index=False, name=None))
-        for _, sequences in groupby(rows, key=lambda row: row[0]):
-            found = pd.DataFrame(sweep(sequence for _, sequence in sequences), columns=columns)
-            yield found.astype({"parent_conv_id": "Int64"})
+        found = (node for _, sequences in groupby(rows, key=lambda row: row[0]) for node in sweep(sequence for _, sequence in sequences))
+        for some in batched(found, ROWS_AT_ONCE):
+            yield pd.DataFrame(some, columns=columns).astype({"parent_conv_id": "Int64"})
 
     ordered = containers.repartition("container").sortWithinPartitions("container", "turns")
     return ordered.select("container", "head", "depth", "turns.first", "turns.second", "turns.chars", "conv_id", "n", "ends_sha256"

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,11 +43,11 @@ END_ID = 2
 #: A text may be cut before a blank that stands alone between two other signs: the
 #: tokenizer starts a new piece there anyway.
 SAFE_CUT = r"(?<=[^\s\x00-\x20\x85\p{Z}])(?= [^\s\x00-\x20\x85\p{Z}])"
-#: Each task remembers the ids of this many words, if they are short.
-CACHED_WORDS = 300_000
-CACHED_LENGTH = 64
-#: Characters that the tokenizer gets at once.
-CALL_CHARS = 1_000_000
+#: Pieces that may follow one another without a change to their ids.
+PLAIN_PIECE = r"(?s)^ [\pL\pN\pP](.*[\pL\pN\pP])?$"
+#: Bytes of pieces whose ids each task remembers, and that the tokenizer gets at once.
+KNOWN_BYTES = 64 << 20
+CALL_BYTES = 500_000
 #: Up to this many files their places in the stream are broadcast.
 BROADCAST_FILES = 1_000_000
 
@@ -100,48 +101,65 @@ def unpack(data: bytes, block_starts: list[int], first: int = 0, last: int | Non
 
 
 class WordEncoder:
-    """The ids of texts that are given as lists of pieces, each distinct piece encoded once."""
+    """The ids of texts that are given as lists of pieces.  Each distinct piece is encoded
+    once and then known, until the known ones take ``KNOWN_BYTES``."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # a text can't hold an end mark
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, pieces: list[str]) -> list[np.ndarray]:
-        new, held = [p for p in pieces if p not in self.known], 0
-        fresh: dict[str, np.ndarray] = {}
-        while held < len(new):
-            stop, chars = held, 0
-            while stop < len(new) and (stop == held or chars + len(new[stop]) <= CALL_CHARS):
-                chars += len(new[stop])
-                stop += 1
-            part = new[held:stop]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                fresh[piece] = np.array(found.ids, np.uint32)
-            held = stop
-        ids = [fresh[p] if p in fresh else self.known[p] for p in pieces]
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known.clear()
-        self.known.update((p, i) for p, i in fresh.items() if len(p) <= CACHED_LENGTH)
-        return ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token is written with a sign for each byte
+        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.size = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def learn(self, pieces: pa.StringArray) -> None:
+        """Encodes new pieces.  Those that the tokenizer keeps apart anyway go to it as
+        long texts, and the bytes of the tokens tell which belong to which piece."""
+        plain = pc.match_substring_regex(pieces, PLAIN_PIECE)
+        for group, alone in ((pieces.filter(pc.invert(plain)), True), (pieces.filter(plain), False)):
+            ends = np.cumsum(pc.binary_length(group).to_numpy(zero_copy_only=False).astype(np.int64))
+            start = 0
+            while start < len(group):
+                done = int(ends[start - 1]) if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, done + CALL_BYTES, "right")))
+                texts = group[start:stop].to_pylist()
+                found = self.tokenizer.encode_batch_fast(texts if alone else ["".join(texts)], add_special_tokens=False)
+                ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
+                last = np.searchsorted(np.cumsum(self.bytes[ids]), ends[start:stop] - done)
+                size = np.array([len(f.ids) for f in found]) if alone else np.diff(last, prepend=-1)
+                self.ids, self.size = np.concatenate((self.ids, ids)), np.concatenate((self.size, size))
+                start = stop
+            self.known = pa.concat_arrays([self.known, group])
+
+    def places(self, pieces: pa.StringArray) -> np.ndarray:
+        """Where each of the distinct ``pieces`` stands among the known ones."""
+        found = pc.index_in(pieces, value_set=self.known)
+        if found.null_count:
+            if self.known.nbytes > KNOWN_BYTES:
+                self.forget()
+                self.learn(pieces)
+            else:
+                self.learn(pieces.filter(found.is_null()))
+            found = pc.index_in(pieces, value_set=self.known)
+        return found.to_numpy(zero_copy_only=False)
 
     def stream(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` with an end mark behind each, and how many each text has."""
         words = texts.flatten().dictionary_encode()
-        codes = words.indices.to_numpy(zero_copy_only=False)
-        each = self.encode(words.dictionary.to_pylist())
-        size = np.array([len(i) for i in each], np.int64)
-        begin = np.cumsum(size) - size
-        flat = np.concatenate(each) if each else np.empty(0, np.uint32)
+        codes = self.places(words.dictionary)[words.indices.to_numpy(zero_copy_only=False)]
+        size, begin = self.size[codes], (np.cumsum(self.size) - self.size)[codes]
         offsets = texts.offsets.to_numpy() - texts.offsets[0].as_py()
-        before = np.concatenate(([0], np.cumsum(size[codes])))
+        before = np.concatenate(([0], np.cumsum(size)))
         lengths = np.diff(before[offsets]) + 1
         out = np.full(lengths.sum(), END_ID, np.uint32)
         within = np.ones(len(out), bool)
         within[np.cumsum(lengths) - 1] = False
-        take = np.repeat(begin[codes] - before[:-1], size[codes]) + np.arange(before[-1])
-        out[within] = flat[take]
+        take = np.repeat(begin - before[:-1], size) + np.arange(before[-1])
+        out[within] = self.ids[take]
         return out, lengths
 
 
