@@ -1,11 +1,14 @@
 """Daily temperature statistics per hotel city, kept current from the message log.
 
-The log is read as a stream.  Every micro-batch first stores its readings, then
-computes the days that it touched again from all readings stored of them, repeats
-merged.  So a redelivery changes nothing, and a reading may arrive in any order
-and however late: no watermark closes a day.  Both writes replace what an earlier
-try of the same batch wrote, so a job that stopped anywhere goes on from its
-checkpoint with the same result.
+The log is read as a stream.  Spark's keyed state remembers which readings have come
+and the sums of every cell and day, so a batch is taken in without reading earlier ones
+again.  A redelivery changes nothing, and a reading may arrive in any order and however
+late: no watermark closes a day.  Each batch stores the new sums of the cells and days
+that it touched; the statistics of the cities are put together from them when read.
+A batch that is repeated after a stop replaces what its earlier try stored.
+
+The state holds every distinct reading and can outgrow the executors' memory; keep it
+in RocksDB then, by ``spark.sql.streaming.stateStore.providerClass``.
 """
 
 from __future__ import annotations
@@ -17,23 +20,26 @@ from innsight.functions.messages import WEATHER_FIELDS
 from innsight.sources import paths
 from innsight.streaming.weather_stream import weather_rows
 
-#: Days are stored in this many groups, by a hash of their text.
-DAY_GROUPS = 64
-READINGS = ", ".join(f"{name} {kind}" for name, kind in WEATHER_FIELDS) + ", cell string"
-STATISTICS = ("country string, city string, wthr_date string, readings long, hotels long, "
-              "avg_tmpr_c double, min_tmpr_c double, max_tmpr_c double")
+SUMS = "cell string, wthr_date string, n long, total double, low double, high double, batch long"
 
 
-def city_statistics(readings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Per (country, city, wthr_date) the readings whose ``cell`` holds a hotel of the
-    city, each once, the distinct hotel ids in these cells, and the mean, lowest and
-    highest Celsius value.  NULL is a country or city like any other.
-
-    Readings are summed up per cell and day, hotels counted per set of cells (nearly
-    always one), so neither meets the other row by row."""
-    daily = readings.distinct().groupBy("cell", "wthr_date").agg(
+def daily_sums(readings: DataFrame) -> DataFrame:
+    """(cell, wthr_date, n, total, low, high) over the Celsius values of ``readings``,
+    which may be a stream; readings that are equal throughout count once."""
+    # Adding 0 makes -0.0 equal to 0.0, which keyed state takes for different values.
+    fields = [(F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)).alias(name) for name, kind in WEATHER_FIELDS]
+    return readings.select(*fields, "cell").dropDuplicates().groupBy("cell", "wthr_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("avg_tmpr_c").alias("total"),
         F.min("avg_tmpr_c").alias("low"), F.max("avg_tmpr_c").alias("high"))
+
+
+def city_statistics(daily: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Per (country, city, wthr_date) the readings whose ``cell`` holds a hotel of the
+    city, the distinct hotel ids in these cells, and the mean, lowest and highest
+    Celsius value.  NULL is a country or city like any other.
+
+    ``daily`` comes from ``daily_sums``.  Hotels are counted per set of cells (nearly
+    always one), so they don't meet the days one by one."""
     places = (hotels.where("geohash is not null")
               .groupBy("country", "city", "id").agg(F.sort_array(F.collect_set(F.substring("geohash", 1, 3))).alias("cells"))
               .groupBy("country", "city", "cells").agg(F.count(F.lit(1)).alias("ids"))
@@ -50,41 +56,32 @@ def city_statistics(readings: DataFrame, hotels: DataFrame) -> DataFrame:
         *[f"m.{c}" for c in group], "readings", "hotels", "avg_tmpr_c", "min_tmpr_c", "max_tmpr_c")
 
 
-def read_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics kept under ``folder``; none before the first reading."""
-    if not paths.exists(spark, f"{folder}/statistics"):
-        return spark.createDataFrame([], STATISTICS)
-    return spark.read.schema(f"{STATISTICS}, day_group int").parquet(f"{folder}/statistics").drop("day_group")
+def read_statistics(spark: SparkSession, folder: str, hotels: DataFrame) -> DataFrame:
+    """The statistics of everything taken in so far under ``folder``; none before the
+    first reading.  ``hotels`` are repaired ones as they are now."""
+    if not paths.exists(spark, f"{folder}/sums"):
+        return city_statistics(spark.createDataFrame([], SUMS).drop("batch"), hotels)
+    latest = F.max_by(F.struct("n", "total", "low", "high"), "batch").alias("latest")
+    sums = spark.read.schema(SUMS).parquet(f"{folder}/sums").groupBy("cell", "wthr_date").agg(latest)
+    return city_statistics(sums.select("cell", "wthr_date", "latest.*"), hotels)
 
 
-def run_to_end(spark: SparkSession, log_glob: str, hotels: DataFrame, folder: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Take in what the log holds beyond the last run with the same ``folder``, and
-    return the statistics.
-
-    ``hotels`` are repaired ones.  A change of theirs shows on the days that later
-    readings touch."""
-    day_group = F.pmod(F.xxhash64("wthr_date"), F.lit(DAY_GROUPS)).cast("int")
-
-    def replace(rows: DataFrame, table: str, *by: str) -> None:
-        (rows.repartition("day_group").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*by).parquet(f"{folder}/{table}"))
-
-    def update(rows: DataFrame, batch: int) -> None:
-        session = rows.sparkSession
-        replace(rows.withColumn("day_group", day_group).withColumn("batch", F.lit(batch)), "readings", "day_group", "batch")
-        if not paths.exists(session, f"{folder}/readings"):
-            return
-        stored = session.read.schema(f"{READINGS}, day_group int, batch long").parquet(f"{folder}/readings")
-        touched = [r[0] for r in stored.where(F.col("batch") == batch).select("day_group").distinct().collect()]  # DAY_GROUPS at most
-        again = stored.where(F.col("day_group").isin(touched)).drop("day_group", "batch")
-        replace(city_statistics(again, hotels).withColumn("day_group", day_group), "statistics", "day_group")
-
-    fields = [name for name, _ in WEATHER_FIELDS]
+def take_in(spark: SparkSession, log_glob: str, folder: str, max_files_per_trigger: int | None = None) -> None:
+    """Take in what the log holds beyond the last run with the same ``folder``."""
+    def store(rows: DataFrame, batch: int) -> None:
+        (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{folder}/sums"))
+
     usable = (weather_rows(spark, log_glob, max_files_per_trigger)
               .where("wthr_date is not null and avg_tmpr_c is not null and geohash_weather is not null")
-              .select(*fields, F.substring("geohash_weather", 1, 3).alias("cell")))
-    query = (usable.writeStream.foreachBatch(update).trigger(availableNow=True)
+              .withColumn("cell", F.substring("geohash_weather", 1, 3)))
+    query = (daily_sums(usable).writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
              .option("checkpointLocation", f"{folder}/checkpoint").start())
     query.awaitTermination()
-    return read_statistics(spark, folder)
+
+
+def run_to_end(spark: SparkSession, log_glob: str, hotels: DataFrame, folder: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take in the rest of the log and return the statistics."""
+    take_in(spark, log_glob, folder, max_files_per_trigger)
+    return read_statistics(spark, folder, hotels)

@@ -72,7 +72,7 @@ def test_city_weather_goes_on_after_a_stop(spark):
     berlin = {"lat": 52.5, "lng": 13.4, "wthr_date": "2017-10-01"}
     files = [[berlin | {"avg_tmpr_c": 4.0}, berlin | {"avg_tmpr_c": 4.0}, berlin | {"avg_tmpr_c": 1.0, "wthr_date": "2017-10-02"}],
              [berlin | {"avg_tmpr_c": 4.0}, berlin | {"avg_tmpr_c": 8.0}, berlin, {"avg_tmpr_c": 1.0}]]
-    assert city_weather.read_statistics(spark, f"{ws}/out").count() == 0
+    assert city_weather.read_statistics(spark, f"{ws}/out", hotels).count() == 0
     for i, bodies in enumerate(files):
         rows = [(i, n, dt.datetime(2017, 10, 9), bytearray(json.dumps(b).encode())) for n, b in enumerate(bodies)]
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{ws}/log")
