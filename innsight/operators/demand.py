@@ -18,13 +18,18 @@ def latest_versions(bookings: DataFrame, key: str = "id", cursor: str = "date_ti
             .select(bookings.columns).distinct())
 
 
-def nights_by_month(bookings: DataFrame) -> DataFrame:
-    """(hotel_id, month, stays, nights): a stay counts in every month in which it has a night."""
+def current_stays(bookings: DataFrame) -> DataFrame:
+    """(id, hotel_id, check_in, check_out) of the latest versions of all bookings with a
+    hotel and 1 to 29 nights."""
     check_in, check_out = parse_ymd(F.col("srch_ci")), parse_ymd(F.col("srch_co"))
-    stays = (bookings.select("hotel_id", check_in.alias("__ci"), check_out.alias("__co"))
-             .where(F.col("hotel_id").isNotNull() & F.datediff("__co", "__ci").between(MIN_NIGHTS, MAX_NIGHTS)))
-    months = F.sequence(F.trunc("__ci", "month"), F.trunc(F.date_sub("__co", 1), "month"), F.expr("interval 1 month"))
-    nights = F.datediff(F.least("__co", F.add_months("month", 1)), F.greatest("__ci", "month"))
+    return (latest_versions(bookings).select("id", "hotel_id", check_in.alias("check_in"), check_out.alias("check_out"))
+            .where(F.col("hotel_id").isNotNull() & F.datediff("check_out", "check_in").between(MIN_NIGHTS, MAX_NIGHTS)))
+
+
+def nights_by_month(stays: DataFrame) -> DataFrame:
+    """(hotel_id, month, stays, nights): a stay counts in every month in which it has a night."""
+    months = F.sequence(F.trunc("check_in", "month"), F.trunc(F.date_sub("check_out", 1), "month"), F.expr("interval 1 month"))
+    nights = F.datediff(F.least("check_out", F.add_months("month", 1)), F.greatest("check_in", "month"))
     return (stays.withColumn("month", F.explode(months)).groupBy("hotel_id", "month")
             .agg(F.count(F.lit(1)).alias("stays"), F.sum(nights).alias("nights")))
 
@@ -48,7 +53,7 @@ def demand_by_month(bookings: DataFrame, hotels: DataFrame, readings: DataFrame)
 
     ``bookings`` may hold several versions of a booking, of which the latest
     counts; ``hotels`` are repaired and ``readings`` geohashed."""
-    booked = nights_by_month(latest_versions(bookings))
+    booked = nights_by_month(current_stays(bookings))
     both = booked.join(temperature_by_month(hotels, readings), ["hotel_id", "month"], "full")
     number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return both.select("hotel_id", "month", number("stays"), number("nights"), "avg_tmpr_c")

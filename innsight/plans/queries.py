@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.stays import AS_WRITTEN, TIERED
 from innsight.operators import bookings as B
-from innsight.operators import demand, history, nearest
+from innsight.operators import addresses, demand, history, nearest, vacancy
 from innsight.operators import hotels as H
 from innsight.operators import incremental as I
 from innsight.operators import quality as Q
@@ -161,6 +161,16 @@ def hotel_demand_by_month(spark: SparkSession, folder: str) -> DataFrame:
                                   inputs.weather_with_geohash(spark, folder))
 
 
+def place_unlocated_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest known address of each hotel that the repair leaves without a position."""
+    return addresses.place_unlocated(inputs.repaired_hotels(spark, folder), read_table(spark, folder, "geocodes"))
+
+
+def hotel_idle_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of days on which each hotel has no guest."""
+    return vacancy.idle_spans(read_table(spark, folder, "bookings"))
+
+
 # --- bookings with warm weather -------------------------------------------------
 
 def warm_stay_pairs(spark: SparkSession, folder: str) -> DataFrame:
