@@ -20,10 +20,12 @@ import heapq
 import os
 import struct
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +33,8 @@ from pyspark.sql.types import StructType
 
 #: Splits a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Signs that the pattern tells apart from all others.
+CLASSES = ("L", "N")
 #: Parts of up to this many bytes are encoded by plain merging.
 LEAF_BYTES = 64
 #: Each task remembers the encodings of this many pieces.
@@ -50,20 +54,48 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def as_ranges(signs: set[str]) -> str:
+    """What a regex class must hold to match exactly ``signs``."""
+    starts = sorted(c for c in signs if chr(ord(c) - 1) not in signs)
+    ends = sorted(c for c in signs if chr(ord(c) + 1) not in signs)
+    return "".join(f"{a}-{b}" for a, b in zip(starts, ends))
+
+
+@cache
+def splitters() -> tuple[regex.Pattern, frozenset[str], regex.Pattern]:
+    """(usual, newer, exact): patterns that split texts like the tokenizer's library.
+
+    Unicode keeps growing, and two libraries may know different versions of it.
+    ``newer`` holds the letters and numbers that the tokenizer doesn't know as such;
+    ``exact`` takes them for other signs, and is only needed for texts with any."""
+    signs = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([i]): i for i in range(256)}
+    exact, newer = SPLIT_PATTERN, frozenset()
+    for name in CLASSES:
+        known = tiktoken.Encoding(name, pat_str=rf"\p{{{name}}}", mergeable_ranks=single, special_tokens={}).encode_ordinary(signs)
+        extra = set(regex.findall(rf"\p{{{name}}}", signs)) - set(bytes(known).decode())
+        newer |= extra
+        if extra:
+            exact = exact.replace(rf" ?\p{{{name}}}+", rf" ?(?:(?![{as_ranges(extra)}])\p{{{name}}})+")
+    if newer:
+        exact = exact.replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{as_ranges(newer)}])")
+    return regex.compile(SPLIT_PATTERN), newer, regex.compile(exact)
+
+
 class BytePairCodec:
     """Encodes and decodes with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.usual, self.newer, self.exact = splitters()
         self._packed: dict[str, bytes] = {}
         self._stable: dict[tuple[bytes, bytes], bool] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         packed, out = self._packed, []
-        for piece in self.split(text):
+        for piece in (self.usual if self.newer.isdisjoint(text) else self.exact).findall(text):
             ids = packed.get(piece)
             if ids is None:
                 ids = self._pack(piece)

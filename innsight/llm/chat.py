@@ -23,11 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens in a window, and those of them that repeated turns may take.
+#: Tokens in a window, and those of them that repeated system turns and other repeated
+#: turns may take.  A turn counts one more for its marks.
 WINDOW_TOKENS = 1024
+SYSTEM_TOKENS = 256
 HISTORY_TOKENS = 256
-#: Turns in a window at most; longer conversations are read in steps.
-HELD_TURNS = 512
 
 TURN = re.compile(r"<\|turn ((?:[^\\|<\[]|\\.)*)\|>((?:[^\\<\[]|\\.)*)<\|end\|>", re.S)
 ESCAPED = re.compile(r"[\\<\[|]")
@@ -66,39 +66,39 @@ def render(turns: list[Turn], fresh: int) -> tuple[str, list[tuple[int, int]], i
     return "".join(out), loss, fresh
 
 
-def windows(turns: Iterator[Turn], budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS
+def fitting(turns: list[Turn], budget: int) -> list[Turn]:
+    """As many of the first ``turns`` as fit the budget."""
+    sums = accumulate(t.tokens + 1 for t in turns)
+    return turns[:sum(total <= budget for total in sums)]
+
+
+def windows(turns: Iterator[Turn], budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS, system: int = SYSTEM_TOKENS
             ) -> Iterator[tuple[str, list[tuple[int, int]], int]]:
     """The windows of one conversation.
 
-    A turn larger than a window gets one of its own, which is then too large; no
-    turn is cut or left out.  Leading system turns are repeated in every window."""
-    system: list[Turn] = []
-    before: list[Turn] = []  # turns already shown, for history
-    ahead: list[Turn] = []
-    more = True
-    while more or ahead:
-        while more and len(ahead) < HELD_TURNS:
+    Every window begins with the leading system turns, as far as they fit ``system``
+    tokens, then the last turns before it, as far as they fit ``history``.  New turns
+    follow until the budget is spent.  A turn larger than a window gets one of its own,
+    which is then too large; no turn is cut or left out."""
+    lead: list[Turn] = []  # leading system turns that are repeated
+    before: list[Turn] = []  # the last turns shown
+    cost = lambda shown: sum(t.tokens + 1 for t in shown)
+    leading, turn = True, next(turns, None)
+    while turn is not None:
+        room = budget - cost(lead)
+        # History gives way before the next turn would not fit.
+        past = fitting(before[::-1], min(history, room - cost([turn])))[::-1]
+        fresh, room = [], room - cost(past)
+        while turn is not None and (not fresh or cost([turn]) <= room):
+            fresh.append(turn)
+            room -= cost([turn])
             turn = next(turns, None)
-            more = turn is not None
-            ahead += [turn] if more else []
-        if not ahead:
-            break
-        sums = list(accumulate((t.tokens for t in ahead), initial=0))
-        back = list(accumulate((t.tokens for t in reversed(before)), initial=0))
-        repeated = max(i for i, n in enumerate(back) if n <= history)
-        room = budget - sum(t.tokens for t in system)
-        # Give up history before the next turn would not fit.
-        while repeated and back[repeated] + sums[1] > room:
-            repeated -= 1
-        taken = max(1, max(i for i, n in enumerate(sums) if i == 0 or back[repeated] + n <= room))
-        shown = system + before[len(before) - repeated:]
-        yield render(shown + ahead[:taken], len(shown))
-        if not before:
-            lead = next((i for i, t in enumerate(ahead[:taken]) if t.role != "system"), taken)
-            system, before = system + ahead[:lead], ahead[lead:taken]
-        else:
-            before = before + ahead[:taken]
-        ahead, before = ahead[taken:], before[-HELD_TURNS:]
+        yield render(lead + past + fresh, len(lead) + len(past))
+        shown = 0
+        while leading and shown < len(fresh):
+            leading = fresh[shown].role == "system" and cost(lead + fresh[shown:shown + 1]) <= min(system, budget // 4)
+            lead, shown = (lead + fresh[shown:shown + 1], shown + 1) if leading else (lead, shown)
+        before = fitting((before + fresh[shown:])[::-1], history)[::-1]
 
 
 def read_window(text: str, repeated: int) -> list[tuple[str, str]]:

@@ -5,11 +5,11 @@ replaced by one blank.  Each text has a 64-bit key.  The leading bits of the key
 name a slot of the directory; a bucket covers one slot or, where few keys fall,
 several neighbouring ones.  Doubling the directory splits overfull buckets.
 
-Only keys that occur more than once need a look at the texts.  Each task first
-merges the copies that it reads, so a text held by a third of all rows leaves it
-once.  Every bucket has one owner task, which chains the different texts of a
-key and tells them apart by their bytes.  The owners write the index to the
-shared work folder.
+Every text goes through the index.  Each task first merges the copies that it
+reads, so a text held by a third of all rows leaves it once.  Every bucket, a range
+of keys, has one owner task, which chains the different texts of a key and tells them
+apart by their bytes.  The owners write the index to the shared work folder, where
+each document looks its text up by bucket and key.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.text import SPACES, small, stored
+from innsight.llm.text import SPACES, small
+from innsight.session import stored
 
 #: Keys in a bucket before it splits.
-BUCKET_KEYS = 512
+BUCKET_KEYS = 4096
 #: Bytes of text that a task holds while it merges copies.
 HELD_BYTES = 32 << 20
-#: Up to this many keys (8 bytes each) are broadcast.
-BROADCAST_KEYS = 1_000_000
+#: Up to this many slots of the directory (16 bytes each) are broadcast.
+BROADCAST_SLOTS = 4_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -81,21 +82,15 @@ def _merge_copies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def build_index(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """(bucket, key, text_sha256, keep_id, group_size): one row for each text
-    whose key is in ``keys``, by key range, in the shared work folder."""
-    spark = docs.sparkSession
-    count = keys.count()
-    depth = min(40, (count // BUCKET_KEYS).bit_length() + 2)
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def build_index(docs: DataFrame, buckets: DataFrame, depth: int) -> DataFrame:
+    """(bucket, key, text_sha256, keep_id, group_size): one row for each different
+    text, written by the owners of the ``buckets`` to the shared work folder."""
     text = docs.select("doc_id", normalised(F.col("text")).alias("text"))
     copies = (text.withColumn("key", F.xxhash64("text"))
-              .join(small(keys.select("key"), BROADCAST_KEYS), "key", "left_semi")
               .select(slot(F.col("key"), depth).alias("slot"), "key", "text", F.col("doc_id").cast("long"))
               .mapInArrow(_merge_copies, "slot long, key long, text string, first_id long, n long"))
-    buckets = small(stored(directory(keys, depth), "exact-directory"), BROADCAST_KEYS)
-    owned = copies.join(buckets, "slot").repartitionById(
-        owners, F.expr(f"cast(shiftright(bucket * {owners}, {depth}) as int)"))
+    # Rows of one bucket are together already, so grouping them needs no other shuffle.
+    owned = copies.join(buckets, "slot").repartition("bucket")
     chains = owned.groupBy("bucket", "key", "text").agg(F.min("first_id").alias("keep_id"), F.sum("n").alias("group_size"))
     return stored(chains.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
                   "exact-index")
@@ -110,12 +105,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text = docs.select(F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"))
     entries = stored(text.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256")),
                      "exact-entries")
-    keys = stored(entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "exact-keys")
-    index = small(build_index(docs, keys), BROADCAST_KEYS // 10).drop("bucket")
-    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return entries.join(index, ["key", "text_sha256"], "left").select(
-        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("doc_id") == keep_id, F.lit(True)).alias("kept"), "text_sha256")
+    keys = stored(entries.select("key").distinct(), "exact-keys")
+    depth = min(40, (keys.count() // BUCKET_KEYS).bit_length() + 2)
+    buckets = small(stored(directory(keys, depth), "exact-directory"), BROADCAST_SLOTS)
+    index = build_index(docs, buckets, depth)
+    found = entries.withColumn("slot", slot(F.col("key"), depth)).join(buckets, "slot").join(index, ["bucket", "key", "text_sha256"])
+    keep_id = F.when(F.col("group_size") == 1, F.col("doc_id")).otherwise(F.col("keep_id"))
+    return found.select("doc_id", keep_id.alias("keep_id"), "group_size",
+                        F.coalesce(F.col("doc_id") == keep_id, F.lit(True)).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.prefix_sums import random_key, with_total_before
-from innsight.llm.text import small, stored, word_count
+from innsight.llm.text import small, word_count
+from innsight.session import stored
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (3.0, 1.0, 2.0)

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.llm.text import small, stored, words
+from innsight.llm.text import small, words
+from innsight.session import stored
 
 #: Shares in 0..1 that the adaptive rules bound from above, each with the distance from
 #: the upper quartile that is never an outlier.  One repeated line in a short text is usual.

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.prefix_sums import random_key, with_total_before
-from innsight.llm.text import small, stored, word_count
+from innsight.llm.text import small, word_count
+from innsight.session import stored
 
 SHARDS = 16
 #: Bundles for each shard: the items that are placed one by one.

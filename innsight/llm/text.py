@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.session import new_workspace
-
 #: A run of white space between words: blank, tab, line breaks.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -20,16 +18,6 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new table in the shared work folder and read back.
-
-    Cuts the lineage: a lost executor costs no more than the tasks it ran, and
-    later readers don't repeat the work."""
-    path = new_workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df``, marked for broadcast if it has at most ``max_rows`` rows.
 

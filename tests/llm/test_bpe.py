@@ -29,6 +29,14 @@ def test_ids_equal_plain_encoding(ranks, plain):
         assert bpe.unpack(codec.encode(text)) == plain.encode_ordinary(text), text[:40]
 
 
+def test_every_sign_is_split_as_the_library_does(ranks, plain):
+    codec = bpe.BytePairCodec(ranks)
+    signs = [chr(i) for i in (*range(0xD800), *range(0xE000, 0x110000))]
+    for start in range(0, len(signs), 50_000):
+        text = "".join(f"a{c}{c} {c}1" for c in signs[start:start + 50_000])
+        assert bpe.unpack(codec.encode(text)) == plain.encode_ordinary(text)
+
+
 def test_tree_equals_plain_merging_at_every_leaf_size(ranks, monkeypatch):
     rng = random.Random(5)
     for leaf in (1, 3, 8):

@@ -28,6 +28,17 @@ def test_windows_hold_every_turn_once_within_the_budget():
             assert sum(chat.count_tokens(t) for _, t in shown) <= budget or len(fresh) == 1
 
 
+def test_repeated_turns_never_outgrow_the_new_ones():
+    short = [chat.Turn("user", "so it is then", 4)] * 800
+    for system in ([chat.Turn("system", "rule " * 1100, 1100)], [chat.Turn("system", "rule " * 5, 5)] * 800):
+        made = list(chat.windows(iter(system + short)))
+        given = sum(len(t.text) + len("<|turn system|><|end|>") for t in system + short)
+        assert sum(len(text) for text, _, _ in made) <= 2.5 * given
+        assert sum(len(chat.read_window(text, repeated)) for text, _, repeated in made) == len(system + short)
+    # Many short turns share a window as long as its budget lasts.
+    assert len(list(chat.windows(iter([chat.Turn("user", "", 0)] * 1000)))) == 1
+
+
 def test_read_back_from_windows(spark):
     rng = random.Random(12)
     rows, want = [], {}
