@@ -3,9 +3,9 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 their usual form.  People also repeat them in other forms: a phone number without
 its plus sign, an address with "at" for the sign.  So every mention that could be
-personal data becomes a node of a graph.  Nodes that follow each other are linked,
-and so are distant ones with the same or similar characters.  Linked nodes share a
-potential that rewards equal labels.  Loopy message passing spreads what is known of
+personal data becomes a node of a graph, judged by its shape and the words around it.
+Nodes that follow each other are linked, and so are distant ones with the same or
+similar characters.  Linked nodes share a potential that rewards equal labels.  Loopy message passing spreads what is known of
 one mention over the document, and mentions that end up with a label are added to
 the pattern's finds, which always stay.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ MIN_CHANCE = 0.9
 #: Numbers are similar if so many digits at their end are equal; mentions with letters if all is.
 SHARED_END = 7
 STEPS, RATE, DECAY = 300, 0.5, 1e-3
+#: Words around a mention that count, within so many characters, and the columns they are hashed to.
+WORDS_AROUND, REACH, WORD_COLUMNS = 2, 40, 512
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -85,18 +88,30 @@ class Mention(NamedTuple):
     end: int
     label: int  # of a pattern's find: 1 to 4; 0: unknown
     core: str  # its letters and digits
+    around: tuple[int, ...] = ()  # columns of the words around it
+
+
+WORD = re.compile(r"[^\W\d_]{2,}")
+
+
+def around(text: str, start: int, end: int) -> tuple[int, ...]:
+    """The columns of the nearest words before and behind a mention."""
+    before = WORD.findall(text, max(start - REACH, 0), start)[-WORDS_AROUND:]
+    behind = WORD.findall(text, end, end + REACH)[:WORDS_AROUND]
+    column = lambda side, word: crc32(f"{side} {word.lower()}".encode()) % WORD_COLUMNS
+    return tuple({column("before", w) for w in before} | {column("behind", w) for w in behind})
 
 
 def mentions(text: str, known: list[Span]) -> list[Mention]:
     """The pattern's finds and all other mentions outside them, in order."""
     core = lambda s: re.sub(r"[^a-z0-9]|(?<=[^a-z0-9])at(?=[^a-z0-9])", "", s.lower())
-    nodes = [Mention(a, b, KINDS.index(kind) + 1, core(text[a:b])) for kind, a, b in known]
+    nodes = [Mention(a, b, KINDS.index(kind) + 1, core(text[a:b]), around(text, a, b)) for kind, a, b in known]
     taken, i = sorted((a, b) for _, a, b in known), 0
     for m in MENTION.finditer(text):
         while i < len(taken) and taken[i][1] <= m.start():
             i += 1
         if i == len(taken) or taken[i][0] >= m.end():
-            nodes.append(Mention(*m.span(), 0, core(m[0])))
+            nodes.append(Mention(*m.span(), 0, core(m[0]), around(text, *m.span())))
     return sorted(nodes)
 
 
@@ -123,20 +138,23 @@ def links(nodes: list[Mention]) -> list[tuple[int, int, int]]:
     return found
 
 
-def shape(node: Mention) -> np.ndarray:
-    """What a mention looks like without its surroundings."""
+def features(node: Mention) -> np.ndarray:
+    """What a mention looks like, and which words stand around it."""
     digits = sum(c.isdigit() for c in node.core)
-    return np.array([1.0, digits < len(node.core), 7 <= digits <= 11, 12 <= digits <= 19, digits > 19], float)
+    seen = np.zeros(5 + WORD_COLUMNS)
+    seen[:5] = 1.0, digits < len(node.core), 7 <= digits <= 11, 12 <= digits <= 19, digits > 19
+    seen[[5 + column for column in node.around]] = 1.0
+    return seen
 
 
 class Potentials(NamedTuple):
-    shapes: np.ndarray  # label x feature
+    weights: np.ndarray  # label x feature
     agree: np.ndarray  # gain of equal labels, for each type of link
 
 
 def label_chances(nodes: list[Mention], potentials: Potentials) -> np.ndarray:
     """The chance of each label for every node, by loopy message passing."""
-    own = np.stack([potentials.shapes @ shape(n) for n in nodes])
+    own = np.stack([potentials.weights @ features(n) for n in nodes])
     for i, node in enumerate(nodes):
         if node.label:  # known for sure, however many unknown mentions are linked with it
             own[i] = np.where(np.arange(own.shape[1]) == node.label, 0.0, -np.inf)
@@ -161,8 +179,6 @@ def label_chances(nodes: list[Mention], potentials: Potentials) -> np.ndarray:
 def personal_spans(text: str, potentials: Potentials) -> list[Span]:
     """The pattern's finds and the mentions that the field labels, by start, then by kind."""
     known = patterned(text)
-    if not known:
-        return []  # without one sure find no mention can borrow a label
     nodes = mentions(text, known)
     if len(nodes) > len(known):
         for node, chance in zip(nodes, label_chances(nodes, potentials)):
@@ -175,45 +191,45 @@ def personal_spans(text: str, potentials: Potentials) -> list[Span]:
 def fit_potentials(texts: list[str]) -> Potentials:
     """Fit by pseudo-likelihood: each label given those of its neighbours.
 
-    Every find of a pattern gives two examples: itself, seen without the marks that
-    gave it away and beside its copy, and a number of the same shape that nothing
-    else in the document resembles and that is no personal data."""
+    Every find of a pattern gives three examples, seen without the marks that gave it
+    away: among its words, beside its copy, and with neither, where it is a number of
+    the same shape that is no personal data.  So are the mentions of texts without any
+    find."""
     rows, labels = [], []
     for text in texts:
         nodes = mentions(text, patterned(text))
         for i, node in enumerate(nodes):
+            near = [n.label for n in nodes[max(0, i - 1):i] + nodes[i + 1:i + 2]]
             if node.label:
-                near = [n.label for n in nodes[max(0, i - 1):i] + nodes[i + 1:i + 2]]
-                rows += [(shape(node), near, [node.label]), (shape(node), near, [])]
-                labels += [node.label, 0]
+                bare = features(node._replace(around=()))
+                rows += [(features(node), near, []), (bare, near, [node.label]), (bare, near, [])]
+                labels += [node.label, node.label, 0]
+            elif not any(n.label for n in nodes):
+                rows.append((features(node), near, []))
+                labels.append(0)
     size = len(KINDS) + 1
-    shapes, agree = np.zeros((size, len(shape(Mention(0, 0, 0, ""))))), np.zeros(2)
+    weights, agree = np.zeros((size, 5 + WORD_COLUMNS)), np.zeros(2)
     if rows:
         seen = np.stack([r[0] for r in rows])
         count = lambda side: np.stack([np.bincount(r[side], minlength=size) for r in rows]).astype(float)
         beside, wanted = np.stack([count(1), count(2)]), np.eye(size)[labels]
         for _ in range(STEPS):
-            score = seen @ shapes.T + np.tensordot(agree, beside, 1)
+            score = seen @ weights.T + np.tensordot(agree, beside, 1)
             chance = np.exp(score - score.max(1, keepdims=True))
             miss = wanted - chance / chance.sum(1, keepdims=True)
-            shapes += RATE * (miss.T @ seen / len(rows) - DECAY * shapes)
+            weights += RATE * (miss.T @ seen / len(rows) - DECAY * weights)
             agree += RATE * ((beside * miss).sum((1, 2)) / len(rows) - DECAY * agree)
-    return Potentials(shapes, np.maximum(agree, 0))
+    return Potentials(weights, np.maximum(agree, 0))
 
 
 def fit(docs: DataFrame) -> Potentials:
     """Fit on a bounded sample of documents that may hold personal data, the same for each run."""
     order = F.xxhash64("doc_id", F.lit("personal"))
-    chosen = (docs.filter(F.col("text").rlike(r"@|\+[0-9]|[0-9]{4}")).select("doc_id")
-              .orderBy(order, "doc_id").limit(SAMPLE_DOCUMENTS).distinct())
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null").orderBy(order, "text")
-    texts, size = [], 0
-    for row in sample.toLocalIterator():
-        size += len(row.text)
-        if size > SAMPLE_CHARACTERS:
-            break
-        texts.append(row.text)
-    return fit_potentials(texts)
+    # Long texts are left out of the sample, so its size is known before it is fetched.
+    chosen = (docs.filter(F.col("text").rlike(r"@|\+[0-9]|[0-9]{4}") & (F.length("text") <= SAMPLE_CHARACTERS // SAMPLE_DOCUMENTS))
+              .select("doc_id", F.xxhash64("text").alias("of")).orderBy(order, "doc_id", "of").limit(SAMPLE_DOCUMENTS).distinct())
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("of")).join(F.broadcast(chosen), ["doc_id", "of"])
+    return fit_potentials([row.text for row in texts.distinct().orderBy(order, "doc_id", "text").collect()])
 
 
 def find_personal_data(docs: DataFrame, potentials: Potentials) -> DataFrame:

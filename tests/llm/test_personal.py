@@ -1,6 +1,8 @@
 import random
 import re
+from itertools import product
 
+import numpy as np
 import pytest
 
 from innsight.llm import personal
@@ -51,6 +53,26 @@ def test_repeats_in_another_form_share_the_label(potentials):
     assert personal.personal_spans("Order 777 888 9999 of 777-888-9999, 12 items", potentials) == []
 
 
+def test_words_around_a_number_tell_what_it_is(potentials):
+    """No pattern finds anything here; mentions of one number support each other."""
+    text = "please call 132 555 1352 or u12; " * 3 + "order 777 888 9999 has shipped"
+    assert {(k, text[a:b]) for k, a, b in personal.personal_spans(text, potentials)} == {("phone_repeat", "132 555 1352")}
+
+
+def test_messages_equal_full_enumeration_on_trees(potentials):
+    text = "tel 132 555 1352, jo.doe at mail.example.org, order 777 888 9999 of 4111"
+    nodes = personal.mentions(text, [])
+    edges, size = personal.links(nodes), len(personal.KINDS) + 1
+    assert len(edges) == len(nodes) - 1 == 2
+    own = [potentials.weights @ personal.features(n) for n in nodes]
+    chance = np.zeros((len(nodes), size))
+    for labels in product(range(size), repeat=len(nodes)):
+        score = np.exp(sum(o[k] for o, k in zip(own, labels)) + sum(potentials.agree[t] * (labels[a] == labels[b]) for a, b, t in edges))
+        for i, label in enumerate(labels):
+            chance[i, label] += score
+    assert np.allclose(personal.label_chances(nodes, potentials), chance / chance.sum(1, keepdims=True))
+
+
 @pytest.mark.parametrize("copies", [1, 2, 3, 30])
 @pytest.mark.parametrize("find, copy, kind", [
     ("+1 (132) 555-1352", "132 555 1352", "phone_repeat"),
