@@ -324,6 +324,13 @@ def late_booking_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return job.target.read(spark)
 
 
+def mend_booking_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse bookings table after mending what incremental loads never will."""
+    job = booking_load(spark, folder, "mend_booking_target")
+    job.mend()
+    return job.target.read(spark)
+
+
 def land_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The operational bookings table after landing the booking files."""
     ws = new_workspace(spark, "land_bookings")
