@@ -71,9 +71,11 @@ def assign(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write ``docs`` to the new folder ``path``, one subfolder ``shard=k`` for each shard.
+    """Write ``docs`` to the new folder ``path``, one subfolder ``to_shard=k`` for each shard.
 
-    Rows without doc_id can't be looked up again; they all go to shard 0."""
-    of = assign(docs, shards).groupBy("doc_id").agg(F.min("shard").alias("shard"))
-    found = docs.drop("shard").join(of, "doc_id", "left").withColumn("shard", F.coalesce("shard", F.lit(0)))
-    found.write.partitionBy("shard").parquet(path)
+    Every row goes where ``assign`` puts its doc_id and text; rows that are equal in
+    both go together, and rows without doc_id are dealt like any other."""
+    rows = docs.withColumns({"to_id": F.col("doc_id").cast("long"), "to_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary"))})
+    of = assign(docs, shards).groupBy(F.col("doc_id").alias("of_id"), "text_crc32").agg(F.min("shard").alias("to_shard"))
+    found = rows.join(of, F.col("to_id").eqNullSafe(F.col("of_id")) & (F.col("to_crc32") == F.col("text_crc32")))
+    found.select(*docs.columns, "to_shard").write.partitionBy("to_shard").parquet(path)

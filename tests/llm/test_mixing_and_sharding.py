@@ -96,4 +96,5 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     rows, docs = documents(spark)
     sharding.write_shards(docs, str(tmp_path / "out"), 4)
     back = spark.read.parquet(str(tmp_path / "out"))
-    assert back.count() == len(rows) and back.select("shard").distinct().count() == 4
+    assert back.count() == len(rows) and back.select("to_shard").distinct().count() == 4
+    assert sorted(back.select("doc_id", "text", "shard").collect(), key=str) == sorted(docs.select("doc_id", "text", "shard").collect(), key=str)
