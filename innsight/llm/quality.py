@@ -3,10 +3,11 @@
 Every text gets a few measures (symbols, capitals, repeated lines and words).
 For each (language, source) the distribution of a measure is kept as a quantile
 sketch: counts of values in buckets whose bounds grow by a fixed ratio.  Such
-sketches merge by adding counts, in any order and with the same result, so a
-source with few documents borrows the merged sketch of its language, or of the
-whole corpus.  A document is rejected where a measure lies far above the upper
-quartile of its group.
+sketches merge by adding counts, in any order and with the same result, which also
+gives the cutoffs of each language and of the whole corpus.  The fewer documents a
+source has, the more it leans on those of its language, and a language on those of
+the corpus.  A document is rejected where a measure lies far above the upper quartile
+of its group.
 
 Built-in functions only: no Python runs on the executors.
 """
@@ -29,8 +30,8 @@ BUCKET_RATIO = 1.02
 LEAST_SHARE = 1e-4
 #: A cutoff is the upper quartile plus SPREADS interquartile ranges plus the share's SLACK.
 SPREADS = 4.0
-#: Sources with fewer documents use the sketch of their language, languages the whole corpus's.
-MIN_DOCUMENTS = 100
+#: The cutoffs of the wider group weigh as much as so many documents of the group itself.
+BORROWED_DOCUMENTS = 100
 #: Up to this many (language, source) groups the cutoffs are broadcast.
 BROADCAST_GROUPS = 100_000
 
@@ -125,12 +126,16 @@ def adaptive_cutoffs(measured: DataFrame) -> DataFrame:
     base rules; ``cutoff`` has a field for each share."""
     sketch = stored(sketches(measured), "quality-sketches")
     own, by_lang, overall = _cutoffs(sketch, "lang", "source"), _cutoffs(sketch, "lang"), _cutoffs(sketch)
-    enough = lambda t: F.when(F.col(f"{t}.documents") >= MIN_DOCUMENTS, F.col(f"{t}.cutoff"))
+
+    def leaning(group: str, wider: dict[str, Column]) -> dict[str, Column]:
+        n = F.col(f"{group}.documents")
+        return {s: (n * F.col(f"{group}.cutoff.{s}") + BORROWED_DOCUMENTS * wider[s]) / (n + BORROWED_DOCUMENTS) for s in SHARES}
+
+    cutoff = leaning("own", leaning("by_lang", {s: F.col(f"overall.cutoff.{s}") for s in SHARES}))
     return (own.alias("own")
             .join(by_lang.alias("by_lang"), F.col("own.lang").eqNullSafe(F.col("by_lang.lang")))
             .join(F.broadcast(overall).alias("overall"))
-            .select("own.lang", "own.source",
-                    F.coalesce(enough("own"), enough("by_lang"), F.col("overall.cutoff")).alias("cutoff")))
+            .select("own.lang", "own.source", F.struct(*[c.alias(s) for s, c in cutoff.items()]).alias("cutoff")))
 
 
 def judge(measured: DataFrame) -> DataFrame:

@@ -2,106 +2,153 @@
 
 The model scores a text by the words it holds and compares the score with one
 threshold for each step from a grade to the next: P(grade > k) = sigmoid(score -
-threshold k).  All thresholds share the word weights, so the grades stay in order
-and every labelled text helps all of them.  A text's severity is its expected
-grade.
-
-The features are word stems, each on its own and again where a text repeats it, so
-that inflected insults count together.  Only telling ones are used: those found in
-hardly any other text than toxic ones, and in enough of these to say more about
-toxicity than about a few labelled texts.  The labels only say toxic or not, so the
-grades above 0 come from the number of telling features that a toxic text holds.
+threshold k).  All thresholds share the weights, so the grades stay in order and
+every labelled text helps all of them.  A text's severity is its expected grade.
+
+The features of a text are its words and their character n-grams, hashed into a fixed
+number of columns, so that inflected and misspelt words count too.  Each counts once,
+however often a text holds it.  A penalty on the weights leaves those of chance
+features at zero.
+
+The labels only say toxic or not.  Toxic texts are told apart by how toxic they look
+to a model that was fitted on other texts, which gives grades 1 to 3.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from math import fsum
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled texts that the model is fitted on at most, chosen by a hash of their id.
-SAMPLE_TEXTS = 6000
-#: Characters of the sampled texts together at most; the rest of the sample is left out.
-SAMPLE_CHARACTERS = 40_000_000
-#: Letters in a stem, and occurrences from which it counts as repeated.
-STEM = 5
-REPEATED = 3
-#: A feature is telling if so many toxic texts hold it, so large a share of the texts
-#: that hold it are toxic, and presence and label correlate at least so well.
-MIN_TEXTS = 8
-MIN_PURITY = 0.9
-MIN_CORRELATION = 0.15
-#: Telling features of a toxic text from which grades 2 and 3 start.
-GRADE_STARTS = (3, 6)
-STEPS, RATE, DECAY = 200, 0.5, 1e-4
+#: Labelled texts that the model is fitted on at most, chosen by a hash of their id, and
+#: their characters together; texts beyond either are left out.
+SAMPLE_TEXTS = 4000
+SAMPLE_CHARACTERS = 20_000_000
+#: Columns that features are hashed into, and characters of an n-gram with word ends.
+COLUMNS = 1 << 18
+GRAM = 5
+#: Features get no weight if fewer sampled texts hold them, or a larger share of those that aren't toxic.
+MIN_TEXTS, MAX_SHARE = 8, 0.2
+#: Models that grade each other's toxic texts, and the shares of these below grades 2 and 3.
+FOLDS = 2
+GRADE_SHARES = (0.5, 0.8)
+#: Gradient steps, and the penalty on the sum of all weights.
+STEPS, PENALTY = 200, 3e-3
+#: No threshold is lower, so that a text without any telling feature isn't toxic.
+LEAST_THRESHOLD = 1.0
 #: Texts with a higher chance of any grade above 0 are reported as toxic.
 TOXIC_CHANCE = 0.5
+#: Words whose scores a task remembers.
+KNOWN_WORDS = 500_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def features(text: str | None) -> set[str]:
-    """The stems of a whole text in lower case; those repeated also with a plus."""
-    held = Counter(word[:STEM] for word in WORD.findall((text or "").lower()))
-    return held.keys() | {f"{stem}+" for stem, n in held.items() if n >= REPEATED}
+def words(text: str | None) -> set[str]:
+    """The different words of a whole text, in lower case."""
+    return set(WORD.findall((text or "").lower()))
+
+
+@lru_cache(KNOWN_WORDS)
+def features(word: str) -> tuple[int, ...]:
+    """The columns of a word and of its n-grams."""
+    marked = f"<{word}>"
+    grams = {marked, *(marked[i:i + GRAM] for i in range(len(marked) - GRAM + 1))}
+    return tuple(sorted({crc32(g.encode()) % COLUMNS for g in grams}))
 
 
 class OrdinalModel(NamedTuple):
-    weights: dict[str, float]
-    thresholds: tuple[float, ...]
+    weights: np.ndarray  # one for each column
+    thresholds: np.ndarray  # rising
+
+    def weighted(self, word: str) -> tuple[int, ...]:
+        """The features of a word that have a weight."""
+        return tuple(c for c in features(word) if self.weights[c])
 
-    def chances(self, text: str | None) -> np.ndarray:
+    def chances(self, score: float | np.ndarray) -> np.ndarray:
         """The chance of a grade above 0, above 1 and so on."""
-        score = sum(map(self.weights.get, features(text) & self.weights.keys()))
-        return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - score, -50, 50)))
+        return 1 / (1 + np.exp(np.clip(self.thresholds - np.asarray(score)[..., None], -50, 50)))
 
 
-def telling_features(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """The features that go along with the toxic label, in order."""
-    held = Counter(w for t in texts for w in t)
-    held_toxic = Counter(w for t, y in zip(texts, toxic) if y for w in t)
-    share = toxic.mean() if len(toxic) else 0.0
+class Sample(NamedTuple):
+    """Which text holds which column, as pairs, and the number of texts."""
+    text: np.ndarray
+    column: np.ndarray
+    size: int
 
-    def correlation(word: str) -> float:
-        seen = held[word] / len(texts)
-        spread = seen * (1 - seen) * share * (1 - share)
-        return (held_toxic[word] / len(texts) - seen * share) / spread**0.5 if spread else 0.0
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.text, weights[self.column], minlength=self.size)
 
-    return sorted(w for w, n in held_toxic.items() if n >= MIN_TEXTS
-                  and n >= MIN_PURITY * held[w] and correlation(w) >= MIN_CORRELATION)
 
+def sample(texts: list[str | None], toxic: np.ndarray) -> Sample:
+    """The features of ``texts`` that are neither rare nor common where nothing is toxic."""
+    held = [np.array(sorted({c for w in words(t) for c in features(w)}), np.int32) for t in texts]
+    spread, harmless = np.zeros(COLUMNS, int), np.zeros(COLUMNS, int)
+    for columns, bad in zip(held, toxic):
+        spread[columns] += 1
+        harmless[columns] += not bad
+    telling = (spread >= MIN_TEXTS) & (harmless <= MAX_SHARE * np.sum(~toxic))
+    held = [columns[telling[columns]] for columns in held]
+    return Sample(np.repeat(np.arange(len(held), dtype=np.int32), [len(c) for c in held]),
+                  np.concatenate([np.zeros(0, np.int32), *held]), len(held))
 
-def fit_model(texts: list[str | None], toxic: np.ndarray) -> OrdinalModel:
-    """Fit weights and thresholds by gradient steps on the likelihood.
 
-    Without any toxic text, or any other, the model finds the grade it has seen."""
-    words = [features(t) for t in texts]
-    column = {w: i for i, w in enumerate(telling_features(words, toxic))}
-    pairs = np.array([(i, column[w]) for i, t in enumerate(words) for w in t & column.keys()], int).reshape(-1, 2)
-    held = np.bincount(pairs[:, 0], minlength=len(words))
-    grade = np.where(toxic > 0, 1 + sum((held >= n).astype(int) for n in GRADE_STARTS), 0)
+def fit_grades(found: Sample, grade: np.ndarray, used: np.ndarray) -> OrdinalModel:
+    """Fit weights and thresholds to the ``used`` texts by gradient steps on the
+    likelihood, in which toxic texts and others weigh the same."""
     steps = np.arange(max(1, grade.max(initial=0)))
-    row, col = pairs.T
-    weights, thresholds = np.zeros(len(column)), 1.0 + steps
-    speed_w, speed_t = np.full(len(column), 1e-8), np.full(len(steps), 1e-8)
     above = grade[:, None] > steps  # for each text and threshold
-    balance = np.where(toxic > 0, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (toxic == 0).sum()))[:, None]
-    for _ in range(STEPS):
-        score = np.bincount(row, weights[col], minlength=len(words))
-        miss = (1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50))) - above) * balance
-        slope_w = np.bincount(col, miss.sum(1)[row], minlength=len(column)) + DECAY * weights
-        slope_t = -miss.sum(0)
-        speed_w += slope_w**2
-        speed_t += slope_t**2
-        weights -= RATE * slope_w / np.sqrt(speed_w)
-        thresholds = np.maximum.accumulate(thresholds - RATE * slope_t / np.sqrt(speed_t))
-    return OrdinalModel({w: float(weights[i]) for w, i in column.items()}, tuple(thresholds.tolist()))
+    toxic = grade > 0
+    balance = (used * np.where(toxic, 0.5 / max(1, (used & toxic).sum()), 0.5 / max(1, (used & ~toxic).sum())))[:, None]
+    inside = used[found.text]
+    columns, place = np.unique(found.column[inside], return_inverse=True)
+    seen = Sample(found.text[inside], place, found.size)
+    # Steps as long as the curvature surely allows, each carried on by the one before.
+    held = np.bincount(seen.text, minlength=found.size) + 1
+    bend = len(steps) / 4 * np.bincount(place, (balance[:, 0] * held)[seen.text], minlength=len(columns))
+    bend_t = max((balance[:, 0] * held).sum() / 4, 1e-9)
+    weights = ahead = np.zeros(len(columns))
+    thresholds = ahead_t = 1.0 + steps
+    for step in range(STEPS):
+        miss = (OrdinalModel(ahead, ahead_t).chances(seen.scores(ahead)) - above) * balance
+        slope = np.bincount(place, miss.sum(1)[seen.text], minlength=len(columns))
+        moved = ahead - slope / bend
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - PENALTY / bend, 0)
+        moved_t = np.maximum.accumulate(np.maximum(ahead_t + miss.sum(0) / bend_t, LEAST_THRESHOLD))
+        ahead, ahead_t = (new + step / (step + 3) * (new - old) for new, old in ((moved, weights), (moved_t, thresholds)))
+        weights, thresholds = moved, moved_t
+    whole = np.zeros(COLUMNS)
+    whole[columns] = weights
+    return OrdinalModel(whole, thresholds)
+
+
+def grades(found: Sample, toxic: np.ndarray) -> np.ndarray:
+    """0 for texts that aren't toxic, else 1 to 3 by the chance that a model fitted
+    on the other folds gives the text."""
+    fold, chance = np.arange(found.size) % FOLDS, np.zeros(found.size)
+    for k in range(FOLDS):
+        model = fit_grades(found, toxic.astype(int), fold != k)
+        chance = np.where(fold == k, model.chances(found.scores(model.weights))[:, 0], chance)
+    if not toxic.any():
+        return np.zeros(found.size, int)
+    return np.where(toxic, 1 + (chance[:, None] > np.quantile(chance[toxic], GRADE_SHARES)).sum(1), 0)
+
+
+def fit_model(texts: list[str | None], toxic: np.ndarray) -> OrdinalModel:
+    """The model of ``texts`` with their labels (0 or 1).
+
+    Without any toxic text, or any other, the model finds the grade it has seen."""
+    found = sample(texts, toxic > 0)
+    return fit_grades(found, grades(found, toxic > 0), np.ones(found.size, bool))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
@@ -110,15 +157,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     ``labels`` has doc_id and toxic (0 or 1); rows without a label are left out."""
     order = F.xxhash64("doc_id", F.lit("toxicity"))
     chosen = labels.filter("toxic is not null").select("doc_id", "toxic").orderBy(order, "doc_id", "toxic").limit(SAMPLE_TEXTS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts, toxic, size = [], [], 0
-    for r in rows.orderBy(order, "text").toLocalIterator():
-        size += len(r.text or "")
-        if size > SAMPLE_CHARACTERS:
-            break
-        texts.append(r.text)
-        toxic.append(r.toxic)
-    return fit_model(texts, np.array(toxic, int))
+    so_far = Window.orderBy(order, "text", "toxic").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .withColumn("size", F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).over(so_far))
+            .filter(F.col("size") <= SAMPLE_CHARACTERS).orderBy("size").select("text", "toxic").collect())
+    return fit_model([r.text for r in rows], np.array([r.toxic for r in rows], int))
 
 
 def grade_texts(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -130,8 +173,11 @@ def grade_texts(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     names = ["doc_id", "severity", "toxicity", "toxic"]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, weighted = shared.value, lru_cache(KNOWN_WORDS)(shared.value.weighted)
         for part in parts:
-            chances = [shared.value.chances(text.as_py()) for text in part.column(1)]
+            held = (set(chain.from_iterable(map(weighted, words(text.as_py())))) for text in part.column(1))
+            # fsum gives the same sum in any order of the features.
+            chances = [model.chances(fsum(model.weights[c] for c in columns)) for columns in held]
             severity, first = [float(c.sum()) for c in chances], [float(c[0]) for c in chances]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(severity, pa.float64()), pa.array(first, pa.float64()),
                                               pa.array([c > TOXIC_CHANCE for c in first], pa.bool_())], names)

@@ -1,6 +1,8 @@
+import math
 import random
 import re
 
+import pytest
 from innsight.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,3 +39,30 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert kept.schema == docs.schema
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {1000}
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_cutoffs_equal_those_of_plain_loops_and_move_little_with_one_document(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["en", "de", None]), f"s{min(3, int(rng.expovariate(1)))}") for i in range(300)]
+    shares = [[rng.choice([0.0, rng.random() / 5]) for _ in quality.SHARES] for _ in rows]
+
+    def found(n):
+        names = ", ".join(f"{s} double" for s in quality.SHARES)
+        table = spark.createDataFrame([((i, lang, source), 90, 0, *x) for (i, lang, source), x in zip(rows[:n], shares)],
+                                      f"doc struct<doc_id: long, lang: string, source: string>, n_words int, n_repeat_words int, {names}")
+        return {(r.lang, r.source): r.cutoff for r in quality.adaptive_cutoffs(table).collect()}
+
+    def cutoff(values, slack):
+        upper, lower = (sorted(values)[math.ceil(q * len(values)) - 1] for q in (0.75, 0.25))
+        return upper + quality.SPREADS * (upper - lower) + slack
+
+    got = found(300)
+    for lang, source in {row[1:] for row in rows}:
+        for k, (name, slack) in enumerate(quality.SLACK.items()):
+            want = cutoff([x[k] for x in shares], slack)
+            for group in ([x[k] for r, x in zip(rows, shares) if r[1] == lang],
+                          [x[k] for r, x in zip(rows, shares) if r[1:] == (lang, source)]):
+                want = (len(group) * cutoff(group, slack) + 100 * want) / (len(group) + 100)
+            assert got[lang, source][name] == pytest.approx(want, rel=0.1)
+    before = found(299)
+    assert all(abs(a - b) < 0.1 for group in before for a, b in zip(before[group], got[group]))

@@ -1,5 +1,7 @@
 import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from innsight.llm import toxicity
@@ -23,8 +25,25 @@ def test_held_out_labels(spark):
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 1), (3, "fine words " * 9000, 1), (3, "fine", 1), (None, "awful", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, severity int")
-    model = toxicity.OrdinalModel({"awful": 9.0}, (1.0, 2.0, 20.0))
+    weights = np.zeros(toxicity.COLUMNS)
+    weights[toxicity.features("awful")[0]] = 9.0
+    model = toxicity.OrdinalModel(weights, np.array([1.0, 2.0, 20.0]))
     got = {(r.doc_id, r.toxic) for r in toxicity.grade_texts(docs, model).collect()}
     assert got == {(1, False), (2, False), (3, False), (None, True)}
     none = toxicity.fit(docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int"))
     assert not toxicity.grade_texts(docs, none).filter("toxic").count()
+
+
+def test_severity_rises_with_the_insults_in_a_text():
+    # Made-up words; the first two stand for insults, and labels only say that a text has any.
+    rng = random.Random(4)
+    usual = ["".join(rng.choices("aeionrst", k=6)) for _ in range(300)]
+    text = lambda insults: " ".join(rng.sample(usual, 40) + insults)
+    texts = [text([]) for _ in range(300)] + [text(["grubface"]) for _ in range(60)] + [text(["grubface", "muckwit"]) for _ in range(60)]
+    model = toxicity.fit_model(texts, np.repeat([0, 1], [300, 120]))
+
+    def severity(words):
+        return model.chances(sum(model.weights[c] for c in {c for w in words for c in model.weighted(w)})).sum()
+
+    assert severity(usual[:40]) < severity(["grubfaces"]) < severity(["grubfaces", "muckwits"])
+    assert model.chances(0.0)[0] < toxicity.TOXIC_CHANCE < model.chances(sum(model.weights[list(toxicity.features("grubface"))]))[0]
