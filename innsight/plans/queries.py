@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.stays import AS_WRITTEN, TIERED
 from innsight.operators import bookings as B
-from innsight.operators import addresses, demand, history, nearest, vacancy
+from innsight.operators import addresses, demand, forecast, guests, history, nearest, vacancy
 from innsight.operators import hotels as H
 from innsight.operators import incremental as I
 from innsight.operators import quality as Q
@@ -181,6 +181,16 @@ def warm_stay_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return S.warm_stay_pairs(valid, inputs.hotel_weather_pairs(spark, folder), sizes=sizes)
 
 
+def hotels_booked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two hotels with guests in common, and how alike their guests are."""
+    return guests.booked_together(read_table(spark, folder, "bookings"))
+
+
+def forecast_hotel_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """The nights each hotel can expect on each of the next 90 days."""
+    return forecast.forecast_nights(read_table(spark, folder, "bookings"))
+
+
 def warm_stays_during_stay(spark: SparkSession, folder: str) -> DataFrame:
     """Warm booking-weather pairs whose reading falls within the stay."""
     return S.warm_stay_pairs(inputs.valid_bookings(spark, folder),
