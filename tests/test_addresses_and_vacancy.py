@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from innsight.operators import addresses, vacancy
@@ -30,6 +31,17 @@ def test_closest_texts_equal_those_of_all_pairs(spark, monkeypatch, first):
     assert addresses.closest_texts(table(wanted), table(known)).count() == len(set(wanted))
 
 
+def test_each_block_hands_on_one_row_for_each_text(spark, monkeypatch):
+    texts = [f"grand hotel {i}" for i in range(60)]
+    table = lambda rows: pa.table({"text": [t.encode() for t in rows], "plain": [t.replace(" ", "") for t in rows]})
+    found = addresses._best_of_block(table(["hotel 7", "xyz"]), table(texts))
+    assert found.to_pylist() == [{"text": b"hotel 7", "known_text": b"grand hotel 7", "score": 4 / 9}]
+    frame = lambda rows: spark.createDataFrame([(t,) for t in rows], "address string")
+    monkeypatch.setattr(addresses, "BLOCK_TEXTS", 7)  # several blocks on both sides
+    got = {r.text: (r.known_text, r.score) for r in addresses.closest_texts(frame(texts[:20]), frame(texts)).collect()}
+    assert got == {t: (t, 1.0) for t in texts[:20]}
+
+
 def test_idle_spans_fill_the_days_between_nights(spark):
     rng, first = random.Random(3), dt.date(2017, 1, 1)
     stays = [(i, rng.randint(1, 4), rng.randint(0, 200), rng.randint(0, 32)) for i in range(90)]
