@@ -48,6 +48,8 @@ PLAIN_PIECE = r"(?s)^ [\pL\pN\pP](.*[\pL\pN\pP])?$"
 #: Bytes of pieces whose ids each task remembers, and that the tokenizer gets at once.
 KNOWN_BYTES = 64 << 20
 CALL_BYTES = 500_000
+#: Pieces whose ids are put together at once.
+PORTION_PIECES = 1 << 19
 #: Up to this many files their places in the stream are broadcast.
 BROADCAST_FILES = 1_000_000
 
@@ -147,18 +149,29 @@ class WordEncoder:
             found = pc.index_in(pieces, value_set=self.known)
         return found.to_numpy(zero_copy_only=False)
 
-    def stream(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` with an end mark behind each, and how many each text has."""
+    def streams(self, texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The ids of ``texts`` with an end mark behind each, in portions of about
+        ``PORTION_PIECES`` pieces: the first text's place, the ids, how many each text has."""
         words = texts.flatten().dictionary_encode()
         codes = self.places(words.dictionary)[words.indices.to_numpy(zero_copy_only=False)]
-        size, begin = self.size[codes], (np.cumsum(self.size) - self.size)[codes]
+        del words
+        begin = np.cumsum(self.size) - self.size
         offsets = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PORTION_PIECES, "right")) - 1)
+            yield first, *self._stream(codes[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], begin)
+            first = last
+
+    def _stream(self, codes: np.ndarray, offsets: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts whose pieces stand at ``codes``, and how many each text has."""
+        size = self.size[codes]
         before = np.concatenate(([0], np.cumsum(size)))
         lengths = np.diff(before[offsets]) + 1
         out = np.full(lengths.sum(), END_ID, np.uint32)
         within = np.ones(len(out), bool)
         within[np.cumsum(lengths) - 1] = False
-        take = np.repeat(begin - before[:-1], size) + np.arange(before[-1])
+        take = np.repeat(begin[codes] - before[:-1], size) + np.arange(before[-1])
         out[within] = self.ids[take]
         return out, lengths
 
@@ -192,17 +205,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
         encoder, schema = _encoder_for(shared.value), to_arrow_schema(table)
         file, first = TaskContext.get().partitionId(), 0
         for part in parts:
-            ids, lengths = encoder.stream(part.column(1))
-            ends = np.cumsum(lengths)
-            doc, start = 0, 0
-            while doc < len(lengths):
-                stop = min(int(np.searchsorted(ends, start + SEGMENT_IDS)) + 1, len(lengths))
-                end = int(ends[stop - 1])
-                starts, data = pack(ids[start:end])
-                row = [file, first, end - start, part.column(0)[doc:stop].to_pylist(), lengths[doc:stop].tolist(), starts, data]
-                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
-                first += end - start
-                doc, start = stop, end
+            for place, ids, lengths in encoder.streams(part.column(1)):
+                ends = np.cumsum(lengths)
+                doc, start = 0, 0
+                while doc < len(lengths):
+                    stop = min(int(np.searchsorted(ends, start + SEGMENT_IDS)) + 1, len(lengths))
+                    end = int(ends[stop - 1])
+                    starts, data = pack(ids[start:end])
+                    doc_ids = part.column(0)[place + doc:place + stop].to_pylist()
+                    row = [file, first, end - start, doc_ids, lengths[doc:stop].tolist(), starts, data]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
+                    first += end - start
+                    doc, start = stop, end
 
     packed = rows.select("doc_id", F.split("text", SAFE_CUT).alias("pieces")).mapInArrow(segments, table)
     (packed.write.option("compression", "none").option("parquet.block.size", 32 << 20).parquet(f"{path}/segments"))

@@ -4,6 +4,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -72,3 +73,15 @@ def test_no_documents(spark):
     token_files.write_tokens(spark.createDataFrame([], SCHEMA), path)
     assert token_files.read_documents(spark, path).count() == 0
     assert token_files.read_window(spark, path, 0, 10).size == 0
+
+
+def test_ids_are_put_together_in_portions(monkeypatch):
+    with open(token_files.default_tokenizer_path(), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = pa.array([["one", " two"], [], ["three"], [" two", " two", "one"], [""]], pa.list_(pa.string()))
+    whole = list(encoder.streams(texts))
+    monkeypatch.setattr(token_files, "PORTION_PIECES", 2)
+    parts = list(encoder.streams(texts))
+    assert [len(whole), *(place for place, _, _ in parts)] == [1, 0, 2, 3, 4]
+    for i in (1, 2):
+        assert np.concatenate([p[i] for p in parts]).tolist() == whole[0][i].tolist()
