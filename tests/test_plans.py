@@ -46,3 +46,10 @@ def test_warm_filter_and_pruning_reach_the_weather_scan(spark):
 def test_joins_that_multiply_rows_are_split_within_a_key(spark, name, part):
     plan = plan_of(getattr(queries, name)(spark, data_dir("sf0.001")))
     assert any("Join" in line and line.count(part) >= 2 for line in plan.splitlines()), plan
+
+
+def test_warm_stays_never_shuffle_pairs_of_hotels_and_readings(spark):
+    """The join that multiplies rows is the last one, so only the result has their number."""
+    plan = plan_of(queries.warm_stay_pairs(spark, data_dir("sf0.001")))
+    last = next(line for line in plan.splitlines() if "Join" in line)
+    assert "__cell" in last
