@@ -40,16 +40,18 @@ HEADER = struct.Struct("<HBIH")
 EXCEPTION_BYTES = 6
 #: The id behind each document.
 END_ID = 2
-#: A text may be cut before a blank that stands alone between two other signs: the
-#: tokenizer starts a new piece there anyway.
-SAFE_CUT = r"(?<=[^\s\x00-\x20\x85\p{Z}])(?= [^\s\x00-\x20\x85\p{Z}])"
+#: The first two bytes of the signs from U+1680, U+2000, U+2040 and U+3000 on, among which
+#: are all white space and separators of three bytes.
+SPACES = (b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80")
+#: Bytes of texts that are cut into pieces at once.
+PORTION_BYTES = 8 << 20
 #: Pieces that may follow one another without a change to their ids.
 PLAIN_PIECE = r"(?s)^ [\pL\pN\pP](.*[\pL\pN\pP])?$"
 #: Bytes of pieces whose ids each task remembers, and that the tokenizer gets at once.
-KNOWN_BYTES = 64 << 20
-CALL_BYTES = 500_000
+KNOWN_BYTES = 16 << 20
+CALL_BYTES = 100_000
 #: Pieces whose ids are put together at once.
-PORTION_PIECES = 1 << 19
+PORTION_PIECES = 1 << 18
 #: Up to this many files their places in the stream are broadcast.
 BROADCAST_FILES = 1_000_000
 
@@ -102,6 +104,40 @@ def unpack(data: bytes, block_starts: list[int], first: int = 0, last: int | Non
     return ids[first - start * BLOCK_IDS:None if last is None else last - start * BLOCK_IDS]
 
 
+def portions(texts: pa.StringArray) -> Iterator[tuple[int, pa.ListArray]]:
+    """The place of the first of some texts, and their pieces, for about ``PORTION_BYTES`` of ``texts`` at a time."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        done = int(ends[first - 1]) if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + PORTION_BYTES, "right")))
+        yield first, cut(texts[first:last])
+        first = last
+
+
+def cut(texts: pa.StringArray) -> pa.ListArray:
+    """``texts`` as lists of pieces, without a copy of their bytes.
+
+    A text is cut before a blank that stands alone between two other signs: the
+    tokenizer starts a new piece there anyway."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, ends[-1])
+    blanks = np.flatnonzero(data[ends[0]:] == 0x20) + ends[0]
+    near = lambda step: data.take(blanks + step, mode="clip")
+    space = np.zeros(1 << 16, bool)
+    space[np.frombuffer(b"".join(SPACES), ">u2")] = True
+    pair = lambda first, second: space[first.astype(np.uint16) << 8 | second]
+    before, after = near(-1), near(1)
+    visible = (before > 0x20) & (after > 0x20) & (after != 0xC2) & ~pair(after, near(2))
+    visible &= (before < 0x80) | (near(-2) != 0xC2) & ~pair(near(-3), near(-2))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[blanks[visible]] = True
+    starts[ends] = True
+    starts = np.flatnonzero(starts).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, ends).astype(np.int32), pieces)
+
+
 class WordEncoder:
     """The ids of texts that are given as lists of pieces.  Each distinct piece is encoded
     once and then known, until the known ones take ``KNOWN_BYTES``."""
@@ -205,20 +241,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
         encoder, schema = _encoder_for(shared.value), to_arrow_schema(table)
         file, first = TaskContext.get().partitionId(), 0
         for part in parts:
-            for place, ids, lengths in encoder.streams(part.column(1)):
-                ends = np.cumsum(lengths)
-                doc, start = 0, 0
-                while doc < len(lengths):
-                    stop = min(int(np.searchsorted(ends, start + SEGMENT_IDS)) + 1, len(lengths))
-                    end = int(ends[stop - 1])
-                    starts, data = pack(ids[start:end])
-                    doc_ids = part.column(0)[place + doc:place + stop].to_pylist()
-                    row = [file, first, end - start, doc_ids, lengths[doc:stop].tolist(), starts, data]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
-                    first += end - start
-                    doc, start = stop, end
-
-    packed = rows.select("doc_id", F.split("text", SAFE_CUT).alias("pieces")).mapInArrow(segments, table)
+            for begin, texts in portions(part.column(1)):
+                for place, ids, lengths in encoder.streams(texts):
+                    ends = np.cumsum(lengths)
+                    doc, start = 0, 0
+                    while doc < len(lengths):
+                        stop = min(int(np.searchsorted(ends, start + SEGMENT_IDS)) + 1, len(lengths))
+                        end = int(ends[stop - 1])
+                        starts, data = pack(ids[start:end])
+                        doc_ids = part.column(0)[begin + place + doc:begin + place + stop].to_pylist()
+                        row = [file, first, end - start, doc_ids, lengths[doc:stop].tolist(), starts, data]
+                        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
+                        first += end - start
+                        doc, start = stop, end
+
+    packed = rows.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(segments, table)
     (packed.write.option("compression", "none").option("parquet.block.size", 32 << 20).parquet(f"{path}/segments"))
     sizes = read_segments(docs.sparkSession, path).groupBy("file").agg(F.sum("n_ids").alias("n"))  # a row for each file
     before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))

@@ -85,3 +85,20 @@ def test_ids_are_put_together_in_portions(monkeypatch):
     assert [len(whole), *(place for place, _, _ in parts)] == [1, 0, 2, 3, 4]
     for i in (1, 2):
         assert np.concatenate([p[i] for p in parts]).tolist() == whole[0][i].tolist()
+
+
+def test_texts_are_cut_only_beside_visible_signs():
+    # Made-up texts: single blanks next to letters of one to four bytes and to white space of other kinds.
+    space = "\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\t\n\x1f "
+    texts = ["", " ", "one two  three ", "é я ế 漢 😀 x", *(f"a{s} b {s}c" for s in space), "", " d"]
+    found = token_files.cut(pa.array(["left out", *texts])[1:]).to_pylist()
+    assert ["".join(pieces) for pieces in found] == texts
+    assert found[:4] == [[], [" "], ["one", " two  three", " "], ["é", " я", " ế", " 漢", " 😀", " x"]]
+    assert all(pieces == [text] for text, pieces in zip(texts[4:-2], found[4:-2]))
+
+
+def test_few_texts_are_cut_at_once(monkeypatch):
+    monkeypatch.setattr(token_files, "PORTION_BYTES", 10)
+    texts = ["a b", "", "1234567", "1", "longer than that", "end"]
+    parts = [(place, ["".join(pieces) for pieces in part.to_pylist()]) for place, part in token_files.portions(pa.array(texts))]
+    assert parts == [(0, texts[:3]), (3, texts[3:4]), (4, texts[4:5]), (5, texts[5:])]
