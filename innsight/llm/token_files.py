@@ -33,8 +33,6 @@ from innsight.llm.text import small
 BLOCK_IDS = 4096
 #: A segment ends with the document that reaches this many ids.
 SEGMENT_IDS = 1 << 18
-#: A block's width fits one of these shares of its ids, whichever takes fewest bytes.
-PERCENTILES = (75, 90, 95, 99, 100)
 #: Count, width, smallest id and number of exceptions of a block.
 HEADER = struct.Struct("<HBIH")
 EXCEPTION_BYTES = 6
@@ -45,8 +43,11 @@ END_ID = 2
 SPACES = (b"\xe1\x9a", b"\xe2\x80", b"\xe2\x81", b"\xe3\x80")
 #: Bytes of texts that are cut into pieces at once.
 PORTION_BYTES = 8 << 20
-#: Pieces that may follow one another without a change to their ids.
-PLAIN_PIECE = r"(?s)^ [\pL\pN\pP](.*[\pL\pN\pP])?$"
+#: A piece also ends between one of these signs and a mark.
+LETTERS = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+MARKS = b"!),.:;?"
+#: Pieces that may follow others of the same kind without a change to their ids.
+PLAIN_PIECES = (r"(?s)^ [\pL\pN\pP](.*[\pL\pN\pP])?$", r"(?s)^[!),.:;?].*[0-9A-Za-z]$")
 #: Bytes of pieces whose ids each task remembers, and that the tokenizer gets at once.
 KNOWN_BYTES = 16 << 20
 CALL_BYTES = 100_000
@@ -68,10 +69,10 @@ def pack_block(ids: np.ndarray) -> bytes:
     least = int(ids.min())
     rest = (ids - least).astype("<u4")
     bits = np.frexp(rest.astype(np.float64))[1]
-    widths = np.percentile(bits, PERCENTILES, method="higher").astype(int)
-    width = min(widths, key=lambda w: len(ids) * w / 8 + EXCEPTION_BYTES * np.count_nonzero(bits > w))
+    wider = len(ids) - np.cumsum(np.bincount(bits, minlength=33))  # how many ids need more than 0, 1, 2... bits
+    width = int(np.argmin(len(ids) * np.arange(33) / 8 + EXCEPTION_BYTES * wider))
     patched = np.flatnonzero(bits > width)
-    lower = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    lower = np.unpackbits(rest.view(np.uint8).reshape(-1, 4)[:, :-(-width // 8)], axis=1, bitorder="little")[:, :width]
     return b"".join((HEADER.pack(len(ids), width, least, len(patched)), np.packbits(lower, bitorder="little").tobytes(),
                      patched.astype("<u2").tobytes(), (rest[patched] >> np.uint32(width)).astype("<u4").tobytes()))
 
@@ -81,10 +82,11 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     count, width, least, patched = HEADER.unpack_from(data, start)
     at = start + HEADER.size
     size = (count * width + 7) // 8
-    bits = np.zeros((count, 32), np.uint8)
     packed = np.frombuffer(data, np.uint8, size, at)
-    bits[:, :width] = np.unpackbits(packed, count=count * width, bitorder="little").reshape(count, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    bits = np.unpackbits(packed, count=count * width, bitorder="little").reshape(count, width)
+    ids = np.zeros((count, 4), np.uint8)
+    ids[:, :-(-width // 8)] = np.packbits(bits, axis=1, bitorder="little")
+    ids = ids.view("<u4").ravel()
     places = np.frombuffer(data, "<u2", patched, at + size)
     ids[places] |= np.frombuffer(data, "<u4", patched, at + size + 2 * patched) << np.uint32(width)
     return ids + np.uint32(least)
@@ -118,12 +120,14 @@ def portions(texts: pa.StringArray) -> Iterator[tuple[int, pa.ListArray]]:
 def cut(texts: pa.StringArray) -> pa.ListArray:
     """``texts`` as lists of pieces, without a copy of their bytes.
 
-    A text is cut before a blank that stands alone between two other signs: the
-    tokenizer starts a new piece there anyway."""
+    A text is cut before a blank that stands alone between two other signs, and between
+    a word and the mark behind it: the tokenizer starts a new piece there anyway."""
     ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, ends[-1])
     blanks = np.flatnonzero(data[ends[0]:] == 0x20) + ends[0]
     near = lambda step: data.take(blanks + step, mode="clip")
+    kind = np.zeros(1 << 8, np.uint8)
+    kind[list(LETTERS)], kind[list(MARKS)] = 1, 2
     space = np.zeros(1 << 16, bool)
     space[np.frombuffer(b"".join(SPACES), ">u2")] = True
     pair = lambda first, second: space[first.astype(np.uint16) << 8 | second]
@@ -132,6 +136,8 @@ def cut(texts: pa.StringArray) -> pa.ListArray:
     visible &= (before < 0x80) | (near(-2) != 0xC2) & ~pair(near(-3), near(-2))
     starts = np.zeros(len(data) + 1, bool)
     starts[blanks[visible]] = True
+    marks = np.flatnonzero(kind[data[ends[0]:]] == 2) + ends[0]
+    starts[marks[kind[data.take(marks - 1, mode="clip")] == 1]] = True
     starts[ends] = True
     starts = np.flatnonzero(starts).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
@@ -154,11 +160,16 @@ class WordEncoder:
     def forget(self) -> None:
         self.known, self.ids, self.size = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def learn(self, pieces: pa.StringArray) -> None:
-        """Encodes new pieces.  Those that the tokenizer keeps apart anyway go to it as
-        long texts, and the bytes of the tokens tell which belong to which piece."""
-        plain = pc.match_substring_regex(pieces, PLAIN_PIECE)
-        for group, alone in ((pieces.filter(pc.invert(plain)), True), (pieces.filter(plain), False)):
+    def learn(self, pieces: pa.StringArray) -> np.ndarray:
+        """Encodes new pieces, and says where each then stands among the known ones.  Those
+        that the tokenizer keeps apart anyway go to it as long texts, and the bytes of the
+        tokens tell which belong to which piece."""
+        plain = [pc.match_substring_regex(pieces, kind).to_numpy(zero_copy_only=False) for kind in PLAIN_PIECES]
+        groups = [np.flatnonzero(each) for each in (~np.logical_or(*plain), *plain)]
+        order = np.concatenate(groups)
+        known, all_ids, sizes = len(self.known), [self.ids], [self.size]
+        for places, alone in zip(groups, (True, False, False)):
+            group = pieces.take(pa.array(places))
             ends = np.cumsum(pc.binary_length(group).to_numpy(zero_copy_only=False).astype(np.int64))
             start = 0
             while start < len(group):
@@ -168,22 +179,26 @@ class WordEncoder:
                 found = self.tokenizer.encode_batch_fast(texts if alone else ["".join(texts)], add_special_tokens=False)
                 ids = np.concatenate([np.array(f.ids, np.uint32) for f in found])
                 last = np.searchsorted(np.cumsum(self.bytes[ids]), ends[start:stop] - done)
-                size = np.array([len(f.ids) for f in found]) if alone else np.diff(last, prepend=-1)
-                self.ids, self.size = np.concatenate((self.ids, ids)), np.concatenate((self.size, size))
+                all_ids.append(ids)
+                sizes.append(np.array([len(f.ids) for f in found]) if alone else np.diff(last, prepend=-1))
                 start = stop
-            self.known = pa.concat_arrays([self.known, group])
+        self.known = pa.concat_arrays([self.known, pieces.take(pa.array(order))])
+        self.ids, self.size = np.concatenate(all_ids), np.concatenate(sizes)
+        found = np.empty(len(pieces), np.int64)
+        found[order] = np.arange(known, len(self.known))
+        return found
 
     def places(self, pieces: pa.StringArray) -> np.ndarray:
         """Where each of the distinct ``pieces`` stands among the known ones."""
         found = pc.index_in(pieces, value_set=self.known)
+        if found.null_count and self.known.nbytes > KNOWN_BYTES:
+            self.forget()
+            return self.learn(pieces)
+        new = found.is_null()
+        places = found.fill_null(0).to_numpy().astype(np.int64)
         if found.null_count:
-            if self.known.nbytes > KNOWN_BYTES:
-                self.forget()
-                self.learn(pieces)
-            else:
-                self.learn(pieces.filter(found.is_null()))
-            found = pc.index_in(pieces, value_set=self.known)
-        return found.to_numpy(zero_copy_only=False)
+            places[new.to_numpy(zero_copy_only=False)] = self.learn(pieces.filter(new))
+        return places
 
     def streams(self, texts: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The ids of ``texts`` with an end mark behind each, in portions of about

@@ -102,3 +102,21 @@ def test_few_texts_are_cut_at_once(monkeypatch):
     texts = ["a b", "", "1234567", "1", "longer than that", "end"]
     parts = [(place, ["".join(pieces) for pieces in part.to_pylist()]) for place, part in token_files.portions(pa.array(texts))]
     assert parts == [(0, texts[:3]), (3, texts[3:4]), (4, texts[4:5]), (5, texts[5:])]
+
+
+def test_words_are_known_without_the_marks_behind_them():
+    found = token_files.cut(pa.array(["The end, an end.\nNo end?! 3.5 it's", ", é, ) x"])).to_pylist()
+    assert found == [["The", " end", ",", " an", " end", ".\nNo", " end", "?!", " 3", ".5", " it's"], [",", " é,", " )", " x"]]
+
+
+def test_marks_keep_their_ids():
+    # Made-up texts: words and numbers with marks of all kinds around them.
+    rng = random.Random(5)
+    signs = ["a", "The", "end", "é", "漢", "1", "250", " ", " ", " ", "\n", "'s", "'", *"!),.:;?(-\"|", "...", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(3000)]
+    with open(token_files.default_tokenizer_path(), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    wanted = [each.ids for each in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):  # first with new pieces, then with known ones
+        (_, ids, lengths), = encoder.streams(token_files.cut(pa.array(texts)))
+        assert [part[:-1].tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == wanted
